@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from rillflow.operators.scan import Running, prefix_scan
 
 SECOND_US = 1_000_000
-_OUT = "sensor_id string, alert_us bigint"
 
 
 class _Chunk:
@@ -42,6 +41,7 @@ class _Chunk:
         self.timers = []         # literal form: every timer still to fire
         self.recorded = None     # literal form: the deadline recorded as pending
         self.last = None
+        self.last_t = None
 
     def reading(self, t: int, x: float, prev: float, out: list) -> None:
         if self.last is not None:
@@ -67,7 +67,7 @@ class _Chunk:
                 self.pending = None
             elif x > prev and self.pending is None:
                 self.pending = t + SECOND_US
-        self.last = x
+        self.last, self.last_t = x, t
 
     def finish(self, end_t: int | None, out: list) -> None:
         """Fire what is due by the next chunk's first reading (or by end of input)."""
@@ -79,45 +79,86 @@ class _Chunk:
         self.pending = None
 
 
-def _walker(literal: bool):
+_STATE_OUT = ("kind string, sensor_id string, alert_us bigint, "
+              "last_temp double, last_t_us bigint, pending_us bigint")
+
+
+def _walker(literal: bool, carry: bool = False):
+    """Walk sorted chunks batch by batch.
+
+    With ``carry``, a sensor's last chunk is not finished (more readings may
+    follow in a later micro-batch); its state is emitted as a ``state`` row,
+    and rows with ``is_state`` seed a chunk with state carried in.
+    """
+    def rows_of(alerts, sensors, states):
+        return pd.DataFrame({
+            "kind": pd.Series(["alert"] * len(alerts) + ["state"] * len(states), dtype=object),
+            "sensor_id": pd.Series(sensors + [st[0] for st in states], dtype=object),
+            "alert_us": pd.Series(alerts + [None] * len(states), dtype="Int64"),
+            "last_temp": pd.Series([None] * len(alerts) + [st[1] for st in states], dtype="float64"),
+            "last_t_us": pd.Series([None] * len(alerts) + [st[2] for st in states], dtype="Int64"),
+            "pending_us": pd.Series([None] * len(alerts) + [st[3] for st in states], dtype="Int64"),
+        })
+
     def walk(batches):
         key, chunk, done = None, None, True
+
+        def close(sensors, alerts, states):
+            if carry:
+                states.append((key[0], chunk.last, chunk.last_t, chunk.pending))
+            else:
+                out = []
+                chunk.finish(None, out)
+                alerts.extend(out)
+                sensors.extend([key[0]] * len(out))
+
         for pdf in batches:
-            sensors, alerts = [], []
-            cols = [pdf[c].tolist() for c in
-                    ("sensor_id", "chunk", "t_us", "temperature", "prev_temp", "is_end")]
-            for sensor, cid, t, x, prev, is_end in zip(*cols):
+            sensors, alerts, states = [], [], []
+            names = ["sensor_id", "chunk", "t_us", "temperature", "prev_temp", "is_end", "is_state",
+                     "pending_us"]
+            cols = [pdf[c].tolist() if c in pdf else [None] * len(pdf) for c in names]
+            for sensor, cid, t, x, prev, is_end, is_state, pending in zip(*cols):
                 if (sensor, cid) != key:
                     if not done:
-                        chunk.finish(None, out := [])
-                        alerts.extend(out)
-                        sensors.extend([key[0]] * len(out))
+                        close(sensors, alerts, states)
                     key, chunk, done = (sensor, cid), _Chunk(literal), False
                 out = []
-                if is_end:
+                if is_state:
+                    chunk.last, chunk.last_t = x, t
+                    chunk.pending = None if pending is None or pending != pending else int(pending)
+                elif is_end:
                     chunk.finish(t, out)
                     done = True
                 elif not done:
                     chunk.reading(t, x, prev, out)
                 alerts.extend(out)
                 sensors.extend([sensor] * len(out))
-            yield pd.DataFrame({"sensor_id": pd.Series(sensors, dtype=object),
-                                "alert_us": pd.Series(alerts, dtype="int64")})
+            yield rows_of(alerts, sensors, states)
         if not done:
-            chunk.finish(None, out := [])
-            yield pd.DataFrame({"sensor_id": pd.Series([key[0]] * len(out), dtype=object),
-                                "alert_us": pd.Series(out, dtype="int64")})
+            sensors, alerts, states = [], [], []
+            close(sensors, alerts, states)
+            yield rows_of(alerts, sensors, states)
     return walk
 
 
-def chunk_readings(readings: DataFrame, literal: bool = False, **scan) -> DataFrame:
+def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFrame | None = None,
+                   state_seq: int = 0, **scan) -> DataFrame:
     """Readings tagged with the chunk they are walked in, plus each chunk's end row.
 
     ``readings`` needs ``sensor_id, seq, temperature, arrival_ts``. Output
-    columns: ``sensor_id, chunk, seq, t_us, temperature, prev_temp, is_end``.
+    columns: ``sensor_id, chunk, seq, t_us, temperature, prev_temp, is_end,
+    is_state, pending_us``. ``carried`` (``sensor_id, last_temp, last_t_us,
+    pending_us``) seeds each sensor with state from earlier batches; those
+    rows take ``seq = state_seq``, which must precede every reading.
     """
     base = readings.select("sensor_id", "seq", "temperature",
-                           F.unix_micros("arrival_ts").alias("t_us"))
+                           F.unix_micros("arrival_ts").alias("t_us"),
+                           F.lit(False).alias("is_state"), F.lit(None).cast("bigint").alias("pending_us"))
+    if carried is not None:
+        base = base.unionByName(carried.select(
+            "sensor_id", F.lit(state_seq).cast("bigint").alias("seq"),
+            F.col("last_temp").alias("temperature"), F.col("last_t_us").alias("t_us"),
+            F.lit(True).alias("is_state"), "pending_us"))
     lagged = prefix_scan(base, ["seq"], [Running("prev_temp", "last", F.col("temperature")),
                                          Running("prev_t", "last", F.col("t_us"))],
                          by=["sensor_id"], inclusive=False, **scan)
@@ -135,19 +176,40 @@ def chunk_readings(readings: DataFrame, literal: bool = False, **scan) -> DataFr
                         inclusive=False, **scan)
             .where(F.col("before").isNotNull())
             .select("sensor_id", F.col("before").alias("chunk"), "seq", "t_us", "temperature",
-                    "prev_temp", F.lit(True).alias("is_end")))
+                    "prev_temp", F.lit(True).alias("is_end"), F.lit(False).alias("is_state"),
+                    F.lit(None).cast("bigint").alias("pending_us")))
     body = chunked.select("sensor_id", "chunk", "seq", "t_us", "temperature", "prev_temp",
-                          F.lit(False).alias("is_end"))
+                          F.lit(False).alias("is_end"), "is_state", "pending_us")
     return body.unionByName(ends)
 
 
-def rising_alerts(readings: DataFrame, literal: bool = False, **scan) -> DataFrame:
-    """Alerts ``sensor_id, alert_ts`` for valid readings in arrival order."""
-    chunks = chunk_readings(readings, literal=literal, **scan)
+def _walk_chunks(chunks: DataFrame, literal: bool, carry: bool) -> DataFrame:
     # Whole chunks per task, each in arrival order; the walker streams over
     # Arrow batches with one chunk's state at a time, so memory stays flat.
     ordered = (chunks.repartition("sensor_id", "chunk")
                .sortWithinPartitions("sensor_id", "chunk", "seq", "is_end"))
-    alerts = ordered.mapInPandas(_walker(literal), _OUT)
-    return (alerts.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
+    return ordered.mapInPandas(_walker(literal, carry), _STATE_OUT)
+
+
+def rising_alerts(readings: DataFrame, literal: bool = False, **scan) -> DataFrame:
+    """Alerts ``sensor_id, alert_ts`` for valid readings in arrival order."""
+    walked = _walk_chunks(chunk_readings(readings, literal=literal, **scan), literal, carry=False)
+    return (walked.where(F.col("kind") == "alert")
+            .select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
             .dropDuplicates(["sensor_id", "alert_ts"]))
+
+
+def rising_alerts_step(readings: DataFrame, carried: DataFrame, **scan) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of the rising alert: alerts so far, and each sensor's state to carry.
+
+    State per sensor is ``last_temp, last_t_us, pending_us``; pending
+    deadlines fire in a later batch (or at the end of input).
+    """
+    first = readings.agg(F.min("seq")).first()[0]
+    state_seq = (first if first is not None else 0) - 1
+    walked = _walk_chunks(chunk_readings(readings, carried=carried, state_seq=state_seq, **scan),
+                          False, carry=True)
+    alerts = walked.where(F.col("kind") == "alert").select(
+        "sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
+    state = walked.where(F.col("kind") == "state").select("sensor_id", "last_temp", "last_t_us", "pending_us")
+    return alerts, state
