@@ -75,17 +75,22 @@ class BatchStore:
         return self.output(name, schema, with_final).drop("batch")
 
     def save_state(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch={batch_id}")
+        """Save a state version; a marker row keeps even an empty version visible."""
+        marker = self.spark.createDataFrame([(True,)], "_marker boolean")
+        (df.withColumn("_marker", F.lit(False)).unionByName(marker, allowMissingColumns=True)
+         .write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch={batch_id}"))
 
     def state(self, name: str, batch_id: int | None, schema: str) -> DataFrame:
         """The latest saved version of a state table below ``batch_id`` (all when None)."""
-        versions = self._read(f"{self.root}/state/{name}", schema, keep_batch=True)
+        versions = self._read(f"{self.root}/state/{name}", f"{schema}, _marker boolean", keep_batch=True)
         if batch_id is not None:
             versions = versions.where(F.col("batch") < batch_id)
         latest = versions.agg(F.max("batch")).first()[0]
         if latest is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/state/{name}/batch={latest}")
+        version = self.spark.read.schema(f"{schema}, _marker boolean").parquet(
+            f"{self.root}/state/{name}/batch={latest}")
+        return version.where(~F.col("_marker")).drop("_marker")
 
     def last_batch(self, name: str) -> int | None:
         try:
