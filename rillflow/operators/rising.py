@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.scan import Running, prefix_scan
+from rillflow.operators.scan import Running, bucket_bounds, prefix_scan
 
 SECOND_US = 1_000_000
 
@@ -159,6 +159,9 @@ def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFram
             "sensor_id", F.lit(state_seq).cast("bigint").alias("seq"),
             F.col("last_temp").alias("temperature"), F.col("last_t_us").alias("t_us"),
             F.lit(True).alias("is_state"), "pending_us"))
+    if "bounds" not in scan:
+        # one range cut of seq serves all three scans below
+        scan = {**scan, "bounds": bucket_bounds(base, "seq", scan.get("rows_per_bucket"))}
     lagged = prefix_scan(base, ["seq"], [Running("prev_temp", "last", F.col("temperature")),
                                          Running("prev_t", "last", F.col("t_us"))],
                          by=["sensor_id"], inclusive=False, **scan)
