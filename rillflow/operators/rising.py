@@ -171,13 +171,11 @@ def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFram
         start = start | (F.col("temperature") < F.col("prev_temp"))
     flagged = lagged.withColumn("start", F.coalesce(start, F.lit(True)))
     start_seq = F.when(F.col("start"), F.col("seq"))
-    chunked = prefix_scan(flagged, ["seq"], [Running("chunk", "last", start_seq)],
+    chunked = prefix_scan(flagged, ["seq"], [Running("chunk", "last", start_seq),
+                                             Running("before", "last", start_seq, inclusive=False)],
                           by=["sensor_id"], inclusive=True, **scan)
     # the first reading of each chunk also ends the chunk before it
-    ends = (prefix_scan(flagged.where(F.col("start")), ["seq"],
-                        [Running("before", "last", F.col("seq"))], by=["sensor_id"],
-                        inclusive=False, **scan)
-            .where(F.col("before").isNotNull())
+    ends = (chunked.where(F.col("start") & F.col("before").isNotNull())
             .select("sensor_id", F.col("before").alias("chunk"), "seq", "t_us", "temperature",
                     "prev_temp", F.lit(True).alias("is_end"), F.lit(False).alias("is_state"),
                     F.lit(None).cast("bigint").alias("pending_us")))

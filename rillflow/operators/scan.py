@@ -39,6 +39,8 @@ class Running:
     name: str
     kind: str
     expr: Column
+    # overrides the scan's ``inclusive`` for this aggregate when set
+    inclusive: bool | None = None
 
     def __post_init__(self):
         if self.kind not in _KINDS:
@@ -126,9 +128,12 @@ def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Sequence[Running],
     before = summary.select(*by, "_bucket", *[
         _within(a.kind, F.col(f"_s_{a.name}"), preceding).alias(f"_b_{a.name}") for a in aggs])
 
-    end = Window.currentRow if inclusive else -1
-    frame = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    scanned = staged.select("*", *[_within(a.kind, a.expr, frame).alias(f"_w_{a.name}") for a in aggs])
+    def frame(agg: Running):
+        own = inclusive if agg.inclusive is None else agg.inclusive
+        return (Window.partitionBy(*by, "_bucket").orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow if own else -1))
+
+    scanned = staged.select("*", *[_within(a.kind, a.expr, frame(a)).alias(f"_w_{a.name}") for a in aggs])
     keys = [*by, "_bucket"]
     before = before.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                            *[f"_b_{a.name}" for a in aggs])

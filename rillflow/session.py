@@ -63,6 +63,10 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
     The same job over the same input always uses the same folder, so a rerun
     overwrites its tables and a restarted stream resumes from its checkpoint.
+    The library version is part of the name, so a release with a different
+    state layout never resumes from an older one's checkpoint.
     """
-    digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
+    from rillflow import __version__
+
+    digest = hashlib.sha1("\0".join([__version__, *inputs]).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/rillflow/{job}/{digest}"
