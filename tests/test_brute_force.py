@@ -163,3 +163,16 @@ def test_approx_percentiles_within_rank_error(spark, small_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_timers_and_alerts_with_many_scan_ranges(spark, small_dir):
+    """The same results when every ordered scan is cut into many small ranges."""
+    spark.conf.set("rillflow.scan.rowsPerBucket", "37")
+    try:
+        timers = events.event_time_timers(spark, small_dir).toPandas()
+        alerts = readings.rising_temperature_alerts(spark, small_dir).selectExpr(
+            "sensor_id", "unix_micros(alert_ts) AS alert_us").toPandas()
+    finally:
+        spark.conf.unset("rillflow.scan.rowsPerBucket")
+    assert_same_rows(timers, simulate_timers(parsed_feed1(small_dir)))
+    assert_same_rows(alerts, simulate_rising(feed(small_dir, "readings")))

@@ -74,3 +74,25 @@ def test_job_matches_sql(spark, job, sql, which):
     actual = to_pandas(job(spark, data_dir))
     assert len(expected) > 0
     assert_same_rows(actual, expected, list(expected.columns))
+
+
+SCANNED = {"global_watermark_per_row", "window_count_drop_late", "redirect_late_events", "flag_late_rows",
+           "window_revisions_with_lateness", "window_counts_merge", "lateness_class_counts",
+           "two_feed_watermark", "late_rows_by_key", "hot_sensor_running_max", "hot_sensor_running_reduce",
+           "running_max_all_sensors", "smoke_fire_alerts", "fire_alert_counts_per_window",
+           "timed_switch_gate", "gated_window_avg", "running_word_count"}
+
+
+@pytest.mark.parametrize("job,sql", [c for c in CHECKS if c[0].__name__ in SCANNED],
+                         ids=[j.__name__ for j, _ in CHECKS if j.__name__ in SCANNED])
+def test_job_matches_sql_with_many_scan_ranges(spark, job, sql):
+    """Ordered scans cut into many small ranges give the same rows as one range."""
+    from tests.conftest import data_root
+
+    data_dir = str(data_root() / "sf0.01")
+    spark.conf.set("rillflow.scan.rowsPerBucket", "97")
+    try:
+        actual = to_pandas(job(spark, data_dir))
+    finally:
+        spark.conf.unset("rillflow.scan.rowsPerBucket")
+    assert_same_rows(actual, duck(data_dir, sql))
