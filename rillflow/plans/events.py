@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.windows import window_end_ms, window_start_ms
 from rillflow.operators import lateness as L
 from rillflow.operators import timers as T
+from rillflow.operators.scan import bucket_bounds
 from rillflow.operators.validate import parse_events, split_kv_lines
 from rillflow.plans.output import output_dir, write_table
 from rillflow.plans.sql_parts import FEED1_CLASSIFIED, FEED1_WITH_MAX_BEFORE, PARSED_EVENTS
@@ -30,6 +31,11 @@ def feed_events(spark: SparkSession, data_dir: str, feed: str | None = "feed_1")
     return parse_events(read_feed(spark, data_dir, "event_lines"), feed)
 
 
+def _ranges(events: DataFrame) -> dict:
+    """One range cut of seq, taken from the parsed events and shared by every scan of a job."""
+    return {"bounds": bucket_bounds(events, "seq")}
+
+
 def global_watermark_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the global bounded-disorder watermark it sees (delay 5 s)."""
     return (L.with_watermark_ms(feed_events(spark, data_dir), DELAY_MS)
@@ -65,13 +71,30 @@ def flag_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged
 
 
-def _classified_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.classify_lateness(feed_events(spark, data_dir), DELAY_MS, ALLOWED_LATENESS_MS, WINDOW_MS)
+def _classified_with_lateness(spark: SparkSession, data_dir: str, ranges: dict | None = None) -> DataFrame:
+    events = feed_events(spark, data_dir)
+    ranges = ranges or _ranges(events)
+    return L.classify_lateness(events, DELAY_MS, ALLOWED_LATENESS_MS, WINDOW_MS, **ranges)
+
+
+def _revisions(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Revisions from classified events written once to the job's folder.
+
+    The revisions read the classified events twice (on-time counts and the
+    ranked allowed events); writing them once cuts the lineage, so the
+    ordered scan runs a single time and a lost executor never re-runs it.
+    """
+    ranges = _ranges(feed_events(spark, data_dir))
+    classified = _classified_with_lateness(spark, data_dir, ranges).select(
+        "seq", "key", "ts_ms", "window_start_ms", "window_end_ms", "lateness_class")
+    written = write_table(classified.where(F.col("lateness_class") != L.DROPPED),
+                          f"{output_dir(spark, job, data_dir)}/classified")
+    return L.window_revisions(written, **ranges)
 
 
 def window_revisions_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """First count and one revision per allowed late event of each 5 s window (delay 5 s, lateness 5 s)."""
-    return L.window_revisions(_classified_with_lateness(spark, data_dir))
+    return _revisions(spark, data_dir, "window_revisions_with_lateness")
 
 
 def window_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +103,7 @@ def window_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Firings are merged by window key, so the table never holds two rows for
     one window; the written table is replaced on rerun.
     """
-    merged = L.latest_revision(L.window_revisions(_classified_with_lateness(spark, data_dir)))
+    merged = L.latest_revision(_revisions(spark, data_dir, "window_counts_merge"))
     return write_table(merged, f"{output_dir(spark, 'window_counts_merge', data_dir)}/windows")
 
 

@@ -21,17 +21,29 @@ def event_partitions(ts_ms):
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean epoch-millisecond readings, one per arrival; invalid rows go to ``rejects``.
+    """Clean epoch-millisecond readings, one per arrival; invalid rows go to the rejects table.
 
-    The clean table is partitioned by event date and hour so time-bounded
-    readers prune files; a rerun replaces both tables.
+    One pass: rows are validated once and written to one table partitioned
+    by status, then event date and hour. ``status=clean`` is the clean
+    table (time-bounded readers prune by date and hour) and
+    ``status=rejected`` the rejects with their reason. A rerun replaces both.
     """
-    clean, rejects = V.split_readings(read_feed(spark, data_dir, "readings"))
+    raw = V.dedupe_arrivals(read_feed(spark, data_dir, "readings"))
+    tagged = raw.select(
+        "seq", "sensor_id", "ts_ms", F.timestamp_millis("ts_ms").alias("ts"), "temperature", "arrival_ts",
+        V.reading_outcome(raw).alias("reason"),
+        F.when(V.reading_outcome(raw).isNull(), "clean").otherwise("rejected").alias("status"),
+        *event_partitions(F.col("ts_ms")))
     out = output_dir(spark, "ingest_readings", data_dir)
-    staged = clean.select("*", *event_partitions(F.unix_millis("ts")))
-    written = write_table(staged, f"{out}/clean", ["event_date", "event_hour"])
-    write_table(rejects, f"{out}/rejects")
-    return written.select(*CLEAN_READING_COLUMNS)
+    write_table(tagged, f"{out}/readings", ["status", "event_date", "event_hour"])
+    return spark.read.parquet(f"{out}/readings/status=clean").select(*CLEAN_READING_COLUMNS)
+
+
+def ingest_readings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejects written by ``ingest_readings``: raw columns and the reason."""
+    out = output_dir(spark, "ingest_readings", data_dir)
+    return spark.read.parquet(f"{out}/readings/status=rejected").select(
+        "seq", "sensor_id", "ts_ms", "temperature", "arrival_ts", "reason")
 
 
 def ingest_text_time_readings(spark: SparkSession, data_dir: str) -> DataFrame:
