@@ -76,6 +76,12 @@ def _scalar_state(store: BatchStore, name: str, batch_id: int | None):
     return None if row is None else row[0]
 
 
+def _latest(*values):
+    """The largest of the values that are known, or None."""
+    known = [v for v in values if v is not None]
+    return max(known) if known else None
+
+
 def _save_scalar(store: BatchStore, name: str, batch_id: int, value) -> None:
     store.save_state(name, batch_id, store.spark.createDataFrame([(value,)], PROGRESS))
 
@@ -262,7 +268,7 @@ def _arrival_windows(spark: SparkSession, data_dir: str, job: str, hot_only: boo
             rows = rows.where(F.col("sensor_id") == HOT_SENSOR)
         progress = batch.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
         before_progress = _scalar_state(store, "progress", batch_id)
-        now = max(p for p in (progress, before_progress) if p is not None) if (progress or before_progress) else None
+        now = _latest(progress, before_progress)
         windows = merge(store.state("open", batch_id, schema).unionByName(partials(rows))).persist()
         closed = F.unix_micros("window_end") <= F.lit(now) if now is not None else F.lit(False)
         store.write("windows", batch_id, windows.where(closed))
@@ -301,9 +307,7 @@ def _events_stream(spark, data_dir, per_feed_folders, max_files_per_trigger):
 def _carried_max(store: BatchStore, batch_id: int, events: DataFrame):
     """M before this batch, and M after it."""
     before = _scalar_state(store, "max_ts", batch_id)
-    here = events.agg(F.max("ts_ms")).first()[0]
-    after = max(v for v in (before, here) if v is not None) if (before is not None or here is not None) else None
-    return before, after
+    return before, _latest(before, events.agg(F.max("ts_ms")).first()[0])
 
 
 def stream_flag_late_rows(spark: SparkSession, data_dir: str, per_feed_folders: bool = False,

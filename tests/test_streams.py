@@ -89,6 +89,32 @@ def test_stream_equals_table(spark, small_dir, scratch_dir, stream_job, table_jo
     assert_same_rows(got, expected, list(expected.columns))
 
 
+TRICKY = {"stream_fire_alerts", "stream_timed_gate", "stream_two_feed_watermark", "stream_window_revisions",
+          "stream_event_timers", "stream_rising_alerts", "stream_hot_sensor_window_min_max",
+          "stream_running_word_count"}
+
+
+@pytest.mark.parametrize("stream_job,table_job,feeds", [c for c in CASES if c[0].__name__ in TRICKY],
+                         ids=[c[0].__name__ for c in CASES if c[0].__name__ in TRICKY])
+def test_stream_equals_table_on_odd_rows(spark, scratch_dir, stream_job, table_job, feeds):
+    """The same over the table copy with nulls, repeated rows and repeated keys."""
+    from tests.conftest import data_root
+
+    odd = str(data_root() / "odd")
+    dest = Path(scratch_dir) / "feeds"
+    stamp = 1_700_000_000
+    pieces = {name: cut_feed(odd, name, dest, 4) for name in feeds}
+    for i in range(4):
+        for name in feeds:
+            path, part = pieces[name][i]
+            write_piece(path, part, stamp)
+            stamp += 10
+        if i in (1, 3):
+            got = stream_job(spark, str(dest), per_feed_folders=True, max_files_per_trigger=2)
+    expected = table_job(spark, odd).toPandas()
+    assert_same_rows(got.toPandas(), expected, list(expected.columns))
+
+
 def test_feed_schemas_cover_stream_inputs():
     used = {f for _, _, feeds in CASES for f in feeds}
     assert used <= set(FEED_SCHEMAS)
