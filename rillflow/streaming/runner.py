@@ -81,15 +81,26 @@ class BatchStore:
          .write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch={batch_id}"))
 
     def state(self, name: str, batch_id: int | None, schema: str) -> DataFrame:
-        """The latest saved version of a state table below ``batch_id`` (all when None)."""
-        versions = self._read(f"{self.root}/state/{name}", f"{schema}, _marker boolean", keep_batch=True)
+        """The latest saved version of a state table below ``batch_id`` (all when None).
+
+        Every batch saves its state, so the version just below is read
+        directly; only when it is missing are the versions listed.
+        """
+        full = f"{schema}, _marker boolean"
+        if batch_id is not None and batch_id > 0:
+            try:
+                version = self.spark.read.schema(full).parquet(f"{self.root}/state/{name}/batch={batch_id - 1}")
+                if version.where(F.col("_marker")).limit(1).count():
+                    return version.where(~F.col("_marker")).drop("_marker")
+            except AnalysisException:
+                pass
+        versions = self._read(f"{self.root}/state/{name}", full, keep_batch=True)
         if batch_id is not None:
             versions = versions.where(F.col("batch") < batch_id)
         latest = versions.agg(F.max("batch")).first()[0]
         if latest is None:
             return self.spark.createDataFrame([], schema)
-        version = self.spark.read.schema(f"{schema}, _marker boolean").parquet(
-            f"{self.root}/state/{name}/batch={latest}")
+        version = self.spark.read.schema(full).parquet(f"{self.root}/state/{name}/batch={latest}")
         return version.where(~F.col("_marker")).drop("_marker")
 
     def last_batch(self, name: str) -> int | None:
