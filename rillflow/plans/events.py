@@ -146,8 +146,38 @@ def processing_time_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.processing_time_timers(values, TIMER_DELAY_MS)
 
 
+# Watermark delays compared by watermark_delay_coverage, in milliseconds.
+CANDIDATE_DELAYS_MS = (0, 1000, 5000, 10000, 30000, 60000)
+
+
+def watermark_delay_coverage(spark: SparkSession, data_dir: str,
+                             delays_ms=CANDIDATE_DELAYS_MS) -> DataFrame:
+    """For each candidate watermark delay, how many events 5 s windows would drop.
+
+    The largest earlier event time ``M`` is scanned once; each delay then
+    only changes a comparison, so all delays come from one pass:
+    ``events`` per delay and ``dropped`` (window end at or below ``M - delay``).
+    Choosing the delay is a trade between dropped events and latency.
+    """
+    events = L.with_max_before(feed_events(spark, data_dir)).select(
+        "max_before", window_end_ms(F.col("ts_ms"), WINDOW_MS).alias("end"))
+    per_delay = events.select(F.explode(F.array(*[F.lit(d) for d in delays_ms])).alias("delay_ms"),
+                              "max_before", "end")
+    dropped = F.col("max_before").isNotNull() & (F.col("max_before") - F.col("delay_ms") >= F.col("end"))
+    return (per_delay.groupBy("delay_ms")
+            .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(dropped, 1)).alias("dropped"))
+            .withColumn("delay_ms", F.col("delay_ms").cast("bigint")))
+
+
 # Reference SQL (DuckDB) of what each job returns, over the raw feeds.
 
+WATERMARK_DELAY_COVERAGE_SQL = "WITH " + FEED1_WITH_MAX_BEFORE + """,
+delays AS (SELECT unnest([0, 1000, 5000, 10000, 30000, 60000]) AS delay_ms)
+SELECT CAST(delay_ms AS BIGINT) AS delay_ms, count(*) AS events,
+       count(*) FILTER (WHERE m IS NOT NULL AND m - delay_ms >= ts_ms - (((ts_ms % 5000) + 5000) % 5000) + 5000)
+         AS dropped
+FROM feed1, delays GROUP BY delay_ms"""
+
 GLOBAL_WATERMARK_PER_ROW_SQL = "WITH " + FEED1_WITH_MAX_BEFORE + """
 SELECT seq, key, ts_ms, m - 5001 AS watermark_ms FROM feed1"""
 

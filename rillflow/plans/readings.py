@@ -266,3 +266,36 @@ routed AS (
 SELECT route, ts_ms - (((ts_ms % 5000) + 5000) % 5000) AS window_start_ms,
        ts_ms - (((ts_ms % 5000) + 5000) % 5000) + 5000 AS window_end_ms, count(*) AS readings
 FROM routed GROUP BY ALL"""
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, how long valid readings took to arrive after their device time.
+
+    Counts readings by delay band (under 1 s, 1 s to 60 s, 60 s and more),
+    readings that arrived before their device time (clock skew), device
+    clock resets (time 0, left out of the bands), and the largest delay in
+    whole milliseconds. It shows how large a watermark delay must be to keep
+    late readings; all counts are partial aggregates before the shuffle.
+    """
+    delay_us = F.unix_micros("arrival_ts") - F.col("ts_ms") * 1000
+    rows = readings(spark, data_dir).select(
+        "sensor_id", F.when(F.col("ts_ms") != 0, delay_us).alias("d"), (F.col("ts_ms") == 0).alias("reset"))
+    return (rows.groupBy("sensor_id")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(F.col("reset"), 1)).alias("clock_resets"),
+                 F.count(F.when(F.col("d") < 0, 1)).alias("before_device_time"),
+                 F.count(F.when((F.col("d") >= 0) & (F.col("d") < 1_000_000), 1)).alias("under_1s"),
+                 F.count(F.when((F.col("d") >= 1_000_000) & (F.col("d") < 60_000_000), 1)).alias("from_1s_to_60s"),
+                 F.count(F.when(F.col("d") >= 60_000_000, 1)).alias("over_60s"),
+                 F.floor(F.max("d") / 1000).cast("bigint").alias("max_delay_ms")))
+
+
+ARRIVAL_DELAY_PROFILE_SQL = "WITH " + VALID_READINGS + """,
+d AS (SELECT sensor_id, ts_ms = 0 AS reset,
+             CASE WHEN ts_ms <> 0 THEN epoch_us(arrival_ts) - ts_ms * 1000 END AS d FROM valid_readings)
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE reset) AS clock_resets,
+       count(*) FILTER (WHERE d < 0) AS before_device_time,
+       count(*) FILTER (WHERE d >= 0 AND d < 1000000) AS under_1s,
+       count(*) FILTER (WHERE d >= 1000000 AND d < 60000000) AS from_1s_to_60s,
+       count(*) FILTER (WHERE d >= 60000000) AS over_60s, CAST(floor(max(d) / 1000) AS BIGINT) AS max_delay_ms
+FROM d GROUP BY sensor_id"""

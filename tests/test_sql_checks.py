@@ -52,6 +52,8 @@ CHECKS = [
     (words.word_count, words.WORD_COUNT_SQL),
     (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),
     (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
+    (readings.arrival_delay_profile, readings.ARRIVAL_DELAY_PROFILE_SQL),
+    (events.watermark_delay_coverage, events.WATERMARK_DELAY_COVERAGE_SQL),
 ]
 
 
