@@ -118,3 +118,31 @@ def test_stream_equals_table_on_odd_rows(spark, scratch_dir, stream_job, table_j
 def test_feed_schemas_cover_stream_inputs():
     used = {f for _, _, feeds in CASES for f in feeds}
     assert used <= set(FEED_SCHEMAS)
+
+
+REPLAYED = {"stream_running_max", "stream_window_revisions", "stream_fire_alerts", "stream_event_timers",
+            "stream_running_word_count", "stream_ingest_readings"}
+
+
+@pytest.mark.parametrize("stream_job,table_job,feeds", [c for c in CASES if c[0].__name__ in REPLAYED],
+                         ids=[c[0].__name__ for c in CASES if c[0].__name__ in REPLAYED])
+def test_replayed_batch_is_written_once(spark, small_dir, scratch_dir, stream_job, table_job, feeds):
+    """A batch that ran but was never committed (a lost driver) is run again without duplicates."""
+    from rillflow.session import job_dir
+
+    dest = Path(scratch_dir) / "feeds"
+    stamp = 1_700_000_000
+    for name in feeds:
+        for path, part in cut_feed(small_dir, name, dest, 3):
+            write_piece(path, part, stamp)
+            stamp += 10
+    stream_job(spark, str(dest), per_feed_folders=True, max_files_per_trigger=1)
+    commits = Path(job_dir(spark, stream_job.__name__, str(dest))) / "checkpoint" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    checksum = commits / f".{last.name}.crc"
+    if checksum.exists():
+        checksum.unlink()
+    got = stream_job(spark, str(dest), per_feed_folders=True, max_files_per_trigger=1).toPandas()
+    expected = table_job(spark, small_dir).toPandas()
+    assert_same_rows(got, expected, list(expected.columns))
