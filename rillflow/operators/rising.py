@@ -8,9 +8,9 @@ Per sensor, in arrival order, with time ``t = arrival_ts``:
 * an equal value changes nothing; deadlines still pending at the end fire.
 
 Each deadline depends on the previous one, so no fixed window frame
-expresses it. But the state is empty at every fall, and after any gap of at
-least a second between readings (a pending deadline has surely fired by
-then). The readings are cut into chunks at those points with bucketed
+expresses it. But the state is empty at every fall, and at any reading a
+second or more after the sensor's last strict rise (a deadline fires within
+a second of the rise that set it). The readings are cut into chunks at those points with bucketed
 prefix scans; each chunk also receives the first reading of the next chunk
 (its end time) and is walked independently. Chunks are spread over tasks by
 hash, so a hot sensor does not land in one task; inside a task, a
@@ -18,7 +18,7 @@ hash, so a hot sensor does not land in one task; inside a task, a
 
 The *literal* form keeps timers after a fall, counts a previous 0.0 as no
 reading, and lets any firing clear the recorded deadline. Its state survives
-falls, so its chunks are cut at one-second gaps only.
+falls, so its chunks are cut only a second or more after the last rise.
 """
 
 from __future__ import annotations
@@ -165,8 +165,22 @@ def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFram
     lagged = prefix_scan(base, ["seq"], [Running("prev_temp", "last", F.col("temperature")),
                                          Running("prev_t", "last", F.col("t_us"))],
                          by=["sensor_id"], inclusive=False, **scan)
-    gap = (F.col("t_us") - F.col("prev_t")) >= SECOND_US
-    start = F.col("prev_temp").isNull() | gap
+    if carried is None:
+        # A deadline fires within a second of the rise that set it, so a
+        # reading a second or more after the last strict rise starts with
+        # nothing pending (and, in the literal form, no timers left).
+        if literal:
+            rise = (F.col("temperature") > F.col("prev_temp")) & (F.col("prev_temp") != 0.0)
+        else:
+            rise = F.col("temperature") > F.col("prev_temp")
+        lagged = prefix_scan(lagged.withColumn("_rise_t", F.when(rise, F.col("t_us"))), ["seq"],
+                             [Running("last_rise_t", "last", F.col("_rise_t"))],
+                             by=["sensor_id"], inclusive=False, **scan)
+        settled = F.col("last_rise_t").isNull() | ((F.col("t_us") - F.col("last_rise_t")) >= SECOND_US)
+    else:
+        # with state carried in, only a gap of a second between readings settles it
+        settled = (F.col("t_us") - F.col("prev_t")) >= SECOND_US
+    start = F.col("prev_temp").isNull() | settled
     if not literal:
         start = start | (F.col("temperature") < F.col("prev_temp"))
     flagged = lagged.withColumn("start", F.coalesce(start, F.lit(True)))

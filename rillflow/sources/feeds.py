@@ -39,3 +39,14 @@ def stream_feed(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Newline-delimited text files as rows of ``line`` (the trailing newline removed).
+
+    Plain text carries no arrival sequence, so these rows suit jobs that do
+    not depend on order, such as word counts; ordered jobs need the feeds'
+    ``seq`` column.
+    """
+    reader = spark.readStream if stream else spark.read
+    return reader.text(path).withColumnRenamed("value", "line")

@@ -161,3 +161,14 @@ def test_routes_and_replication(spark):
                                     "seq bigint, colour string")
     got = sorted((r.seq, r.copy) for r in replicate_by_value(colours, "colour", COLOUR_COPIES).collect())
     assert got == [(1, 1), (2, 1), (2, 2)]
+
+
+def test_word_count_over_plain_text_files(spark, scratch_dir):
+    from pathlib import Path
+
+    from rillflow.plans.words import tokens
+    from rillflow.sources import read_text_lines
+
+    Path(scratch_dir, "a.txt").write_text("hello world\nhello world\n")
+    counts = tokens(read_text_lines(spark, scratch_dir)).groupBy("word").count()
+    assert sorted((r.word, r["count"]) for r in counts.collect()) == [("hello", 2), ("world", 2)]
