@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,18 +60,41 @@ def parse_reading_time(text: Column) -> Column:
     return F.when(exact, parsed)
 
 
-def split_text_time_readings(readings_text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean text-time readings with parsed ``ts``, and rejects with a reason."""
+@dataclass(frozen=True)
+class Outcomes:
+    """One validated frame: every row with ``reason`` (null when valid), and the
+    columns of its clean and rejected forms."""
+
+    tagged: DataFrame
+    clean_columns: list[str]
+    reject_columns: list[str]
+
+    @property
+    def clean(self) -> DataFrame:
+        return self.tagged.where(F.col("reason").isNull()).select(*self.clean_columns)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.tagged.where(F.col("reason").isNotNull()).select(*self.reject_columns)
+
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        return self.clean, self.rejects
+
+
+def text_time_outcomes(readings_text: DataFrame) -> Outcomes:
+    """Text-time readings with parsed ``ts`` and a reason: null_key, bad_time or null_value."""
     parsed = dedupe_arrivals(readings_text).withColumn("ts", parse_reading_time(F.col("reading_time")))
     reason = (F.when(F.col("sensor_id").isNull(), "null_key")
               .when(F.col("ts").isNull(), "bad_time")
               .when(~valid_temperature(F.col("temperature")), "null_value"))
-    tagged = parsed.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).select(
-        "seq", "sensor_id", "ts", "temperature", "arrival_ts")
-    rejects = tagged.where(F.col("reason").isNotNull()).select(
-        "seq", "sensor_id", "reading_time", "temperature", "arrival_ts", "reason")
-    return clean, rejects
+    return Outcomes(parsed.withColumn("reason", reason),
+                    ["seq", "sensor_id", "ts", "temperature", "arrival_ts"],
+                    ["seq", "sensor_id", "reading_time", "temperature", "arrival_ts", "reason"])
+
+
+def split_text_time_readings(readings_text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean text-time readings with parsed ``ts``, and rejects with a reason."""
+    return text_time_outcomes(readings_text).split()
 
 
 def keyed_numeric_readings(readings: DataFrame) -> DataFrame:
@@ -84,27 +109,34 @@ def keyed_numeric_readings(readings: DataFrame) -> DataFrame:
 valid_text_readings = keyed_numeric_readings
 
 
-def split_switch_commands(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid gate commands with their closing time, and rejects with a reason."""
+def command_outcomes(commands: DataFrame) -> Outcomes:
+    """Gate commands with ``close_ts`` and a reason: null_key, null_duration or bad_duration."""
     reason = (F.when(F.col("sensor_id").isNull(), "null_key")
               .when(F.col("duration_ms").isNull(), "null_duration")
               .when(F.col("duration_ms") <= 0, "bad_duration"))
-    tagged = dedupe_arrivals(commands).withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).select(
-        "seq", "sensor_id", "duration_ms", "arrival_ts",
-        F.timestamp_micros(F.unix_micros("arrival_ts") + F.col("duration_ms") * 1000).alias("close_ts"))
-    rejects = tagged.where(F.col("reason").isNotNull()).select(
-        "seq", "sensor_id", "duration_ms", "arrival_ts", "reason")
-    return clean, rejects
+    close = F.when(F.col("duration_ms") > 0,
+                   F.timestamp_micros(F.unix_micros("arrival_ts") + F.col("duration_ms") * 1000))
+    tagged = dedupe_arrivals(commands).withColumn("reason", reason).withColumn("close_ts", close)
+    return Outcomes(tagged, ["seq", "sensor_id", "duration_ms", "arrival_ts", "close_ts"],
+                    ["seq", "sensor_id", "duration_ms", "arrival_ts", "reason"])
+
+
+def split_switch_commands(commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid gate commands with their closing time, and rejects with a reason."""
+    return command_outcomes(commands).split()
+
+
+def level_outcomes(levels: DataFrame) -> Outcomes:
+    """Smoke levels with ``is_high`` (exactly ``HIGH``); a null level is the reason null_level."""
+    tagged = (dedupe_arrivals(levels)
+              .withColumn("reason", F.when(F.col("level").isNull(), "null_level"))
+              .withColumn("is_high", F.col("level") == "HIGH"))
+    return Outcomes(tagged, ["seq", "level", "arrival_ts", "is_high"], ["seq", "level", "arrival_ts", "reason"])
 
 
 def split_smoke_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Level changes with ``is_high`` (exactly ``HIGH``), and rows with no level."""
-    levels = dedupe_arrivals(levels)
-    clean = levels.where(F.col("level").isNotNull()).select(
-        "seq", "level", "arrival_ts", (F.col("level") == "HIGH").alias("is_high"))
-    rejects = levels.where(F.col("level").isNull()).select("seq", "level", "arrival_ts")
-    return clean, rejects
+    return level_outcomes(levels).split()
 
 
 def split_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,13 +146,16 @@ def split_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     the second are ignored. Valid when two fields remain and the second is a
     signed integer whose milliseconds fit 64 bits.
     """
+    return event_line_outcomes(lines).split()
+
+
+def event_line_outcomes(lines: DataFrame) -> Outcomes:
+    """Event lines with ``key``, ``ts_ms`` and a reason (bad_line) when they do not parse."""
     fields = space_fields(F.col("line"))
     parsed = lines.select("*", field(fields, 1).alias("key"),
                           seconds_to_ms(field(fields, 2)).alias("ts_ms"))
-    ok = F.col("ts_ms").isNotNull()
-    events = parsed.where(ok).select("seq", "feed", "key", "ts_ms", "arrival_ts")
-    rejects = parsed.where(~ok).select("seq", "feed", "line")
-    return events, rejects
+    tagged = parsed.withColumn("reason", F.when(F.col("ts_ms").isNull(), "bad_line"))
+    return Outcomes(tagged, ["seq", "feed", "key", "ts_ms", "arrival_ts"], ["seq", "feed", "line"])
 
 
 def parse_events(lines: DataFrame, feed: str | None = "feed_1") -> DataFrame:
@@ -132,10 +167,13 @@ def parse_events(lines: DataFrame, feed: str | None = "feed_1") -> DataFrame:
 
 def split_kv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse ``key word`` lines; lines with fewer than two fields are rejects."""
+    return kv_line_outcomes(lines).split()
+
+
+def kv_line_outcomes(lines: DataFrame) -> Outcomes:
+    """Key-value lines with ``key``, ``value`` and a reason (bad_line) when under two fields."""
     fields = space_fields(F.col("line"))
     parsed = lines.select("*", F.size(fields).alias("_n"),
                           field(fields, 1).alias("key"), field(fields, 2).alias("value"))
-    ok = F.col("_n") >= 2
-    values = parsed.where(ok).select("seq", "key", "value", "arrival_ts")
-    rejects = parsed.where(~ok).select("seq", "line")
-    return values, rejects
+    tagged = parsed.withColumn("reason", F.when(F.col("_n") < 2, "bad_line")).drop("_n")
+    return Outcomes(tagged, ["seq", "key", "value", "arrival_ts"], ["seq", "line"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import validate as V
 from rillflow.operators.rows import above
-from rillflow.plans.output import output_dir, write_table
+from rillflow.plans.output import output_dir, write_outcomes, write_table
 from rillflow.plans.sql_parts import PARSED_EVENTS
 from rillflow.sources import read_feed
 
@@ -48,42 +48,37 @@ def ingest_readings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_text_time_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with ``yyyy-MM-dd HH:mm:ss`` UTC text time, parsed strictly; rejects split off."""
-    clean, rejects = V.split_text_time_readings(read_feed(spark, data_dir, "readings_text"))
+    outcomes = V.text_time_outcomes(read_feed(spark, data_dir, "readings_text"))
     out = output_dir(spark, "ingest_text_time_readings", data_dir)
-    write_table(rejects, f"{out}/rejects")
-    return write_table(clean, f"{out}/clean").select(*CLEAN_READING_COLUMNS)
+    return write_outcomes(outcomes, f"{out}/readings")
 
 
 def ingest_smoke_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoke-level control feed as level changes with ``is_high``; null levels rejected."""
-    clean, rejects = V.split_smoke_levels(read_feed(spark, data_dir, "smoke_levels"))
+    outcomes = V.level_outcomes(read_feed(spark, data_dir, "smoke_levels"))
     out = output_dir(spark, "ingest_smoke_levels", data_dir)
-    write_table(rejects, f"{out}/rejects")
-    return write_table(clean.sortWithinPartitions("seq"), f"{out}/clean")
+    return write_outcomes(outcomes, f"{out}/levels")
 
 
 def ingest_switch_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid gate commands with their closing time; bad durations rejected."""
-    clean, rejects = V.split_switch_commands(read_feed(spark, data_dir, "switch_commands"))
+    outcomes = V.command_outcomes(read_feed(spark, data_dir, "switch_commands"))
     out = output_dir(spark, "ingest_switch_commands", data_dir)
-    write_table(rejects, f"{out}/rejects")
-    return write_table(clean, f"{out}/clean")
+    return write_outcomes(outcomes, f"{out}/commands")
 
 
 def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ``key seconds`` lines of both feeds parsed to events; bad lines to ``rejects``."""
-    events, rejects = V.split_event_lines(read_feed(spark, data_dir, "event_lines"))
+    outcomes = V.event_line_outcomes(read_feed(spark, data_dir, "event_lines"))
     out = output_dir(spark, "parse_event_lines", data_dir)
-    write_table(rejects, f"{out}/rejects")
-    return write_table(events, f"{out}/events")
+    return write_outcomes(outcomes, f"{out}/lines")
 
 
 def parse_kv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ``key word`` lines parsed to keyed values; bad lines to ``rejects``."""
-    values, rejects = V.split_kv_lines(read_feed(spark, data_dir, "kv_lines"))
+    outcomes = V.kv_line_outcomes(read_feed(spark, data_dir, "kv_lines"))
     out = output_dir(spark, "parse_kv_lines", data_dir)
-    write_table(rejects, f"{out}/rejects")
-    return write_table(values, f"{out}/values")
+    return write_outcomes(outcomes, f"{out}/lines")
 
 
 def reading_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -117,16 +118,26 @@ class BatchStore:
             return self.spark.createDataFrame([], full)
 
 
+def start_batches(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,
+                  interval: str | None = None) -> StreamingQuery:
+    """Start ``step(batch_df, batch_id)`` on a stream and return the running query.
+
+    With ``interval`` (for example ``"60 seconds"``) the query keeps running
+    and takes a micro-batch per interval, so carried watermarks advance at
+    that pace; without it, it processes what is available and stops.
+    """
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_batches(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Run ``step(batch_df, batch_id)`` over everything available, then stop.
 
     The checkpoint records committed batches, so a rerun after a stop
     resumes with the next batch.
     """
-    query = (stream.writeStream.foreachBatch(step)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_batches(stream, step, checkpoint).awaitTermination()
 
 
 def ordered_merge(batch: DataFrame, held: DataFrame, progress_before: dict[str, int | None],
