@@ -559,14 +559,15 @@ def stream_fire_alerts(spark: SparkSession, data_dir: str, per_feed_folders: boo
                              with_final=True)
 
 
-def stream_timed_gate(spark: SparkSession, data_dir: str, per_feed_folders: bool = False,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streamed readings forwarded while their sensor's switch gate is open.
+def _gated_stream(spark: SparkSession, data_dir: str, job: str, emit, finish,
+                  per_feed_folders: bool, max_files_per_trigger: int | None) -> BatchStore:
+    """Readings and switch commands merged in seq order; ``emit`` gets each batch's passing readings.
 
     State per sensor: the gate event in force and the closes still to come;
     they are injected ahead of each batch's readings and commands.
+    ``emit(store, passed, batch_id, now, final)`` writes what the job returns.
     """
-    root, store = _setup(spark, "stream_timed_gate", data_dir)
+    root, store = _setup(spark, job, data_dir)
     readings = stream_feed(spark, data_dir, "readings", per_feed_folders, max_files_per_trigger) \
         .withColumn("_input", F.lit("readings"))
     commands = stream_feed(spark, data_dir, "switch_commands", per_feed_folders, max_files_per_trigger) \
@@ -582,12 +583,11 @@ def stream_timed_gate(spark: SparkSession, data_dir: str, per_feed_folders: bool
         cmds = rows.where((F.col("_input") == "commands") & (F.col("duration_ms") > 0)).select(
             "seq", "sensor_id", "duration_ms", "arrival_ts")
         passed = timed_gate(reads, cmds, initial=carried).select(*out_cols)
+        now = rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+        emit(store, passed, batch_id, now, final)
         if final:
-            store.write_final("passed", passed)
             rows.unpersist()
             return
-        store.write("passed", batch_id, passed)
-        now = rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
         events = carried.unionByName(
             cmds.select("sensor_id", F.unix_micros("arrival_ts").alias("t_us"), F.lit(OPEN).alias("rank"),
                         "seq", F.lit(True).alias("is_open"))).unionByName(
@@ -604,10 +604,60 @@ def stream_timed_gate(spark: SparkSession, data_dir: str, per_feed_folders: bool
         rows.unpersist()
 
     _two_inputs(spark, store, root, source, ("readings", "commands"), GATE_ROW, process)
+    finish(store)
+    return store
+
+
+def stream_timed_gate(spark: SparkSession, data_dir: str, per_feed_folders: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streamed readings forwarded while their sensor's switch gate is open."""
+    def emit(store, passed, batch_id, now, final):
+        if final:
+            store.write_final("passed", passed)
+        else:
+            store.write("passed", batch_id, passed)
+
+    store = _gated_stream(spark, data_dir, "stream_timed_gate", emit, lambda store: None,
+                          per_feed_folders, max_files_per_trigger)
     return store.output_rows("passed", "seq bigint, sensor_id string, ts_ms bigint, temperature double, "
                              "arrival_ts timestamp", with_final=True)
 
 
+def stream_gated_window_avg(spark: SparkSession, data_dir: str, per_feed_folders: bool = False,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-sensor 5 s arrival-window averages of gated readings, each window appended once it closes.
+
+    Passing readings with a numeric temperature are folded into per-window
+    (count, sum) partials kept in state; a window is written once arrival
+    time reaches its end, and the rest at the end of input.
+    """
+    keys = ["sensor_id", "window_start", "window_end"]
+
+    def emit(store, passed, batch_id, now, final):
+        valid = passed.where(F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+        partial = (valid.groupBy("sensor_id", time_window(F.col("arrival_ts")).alias("w"))
+                   .agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("total"))
+                   .select("sensor_id", F.col("w.start").alias("window_start"),
+                           F.col("w.end").alias("window_end"), "readings", "total"))
+        windows = (store.state("open", batch_id, AVG_WINDOWS).unionByName(partial)
+                   .groupBy(*keys).agg(F.sum("readings").alias("readings"), F.sum("total").alias("total")))
+        if final:
+            store.write_final("windows", windows)
+            return
+        windows = windows.persist()
+        progress = _latest(now, _scalar_state(store, "progress", batch_id))
+        closed = F.unix_micros("window_end") <= F.lit(progress) if progress is not None else F.lit(False)
+        store.write("windows", batch_id, windows.where(closed))
+        store.save_state("open", batch_id, windows.where(~closed))
+        _save_scalar(store, "progress", batch_id, progress)
+        windows.unpersist()
+
+    store = _gated_stream(spark, data_dir, "stream_gated_window_avg", emit, lambda store: None,
+                          per_feed_folders, max_files_per_trigger)
+    return (store.output_rows("windows", AVG_WINDOWS, with_final=True)
+            .select(*keys, "readings", (F.col("total") / F.col("readings")).alias("avg_temperature")))
+
+
 def stream_two_feed_watermark(spark: SparkSession, data_dir: str, per_feed_folders: bool = False,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Two streamed event feeds, each event with the least of the feeds' own watermarks."""

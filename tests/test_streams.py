@@ -42,6 +42,7 @@ CASES = [
     (S.stream_rising_alerts, readings.rising_temperature_alerts, ["readings"]),
     (S.stream_fire_alerts, control.smoke_fire_alerts, ["readings_text", "smoke_levels"]),
     (S.stream_timed_gate, control.timed_switch_gate, ["readings", "switch_commands"]),
+    (S.stream_gated_window_avg, control.gated_window_avg, ["readings", "switch_commands"]),
     (S.stream_two_feed_watermark, events.two_feed_watermark, ["event_lines"]),
 ]
 
@@ -89,7 +90,7 @@ def test_stream_equals_table(spark, small_dir, scratch_dir, stream_job, table_jo
     assert_same_rows(got, expected, list(expected.columns))
 
 
-TRICKY = {"stream_fire_alerts", "stream_timed_gate", "stream_two_feed_watermark", "stream_window_revisions",
+TRICKY = {"stream_fire_alerts", "stream_timed_gate", "stream_gated_window_avg", "stream_two_feed_watermark", "stream_window_revisions",
           "stream_event_timers", "stream_rising_alerts", "stream_hot_sensor_window_min_max",
           "stream_running_word_count"}
 
