@@ -9,6 +9,7 @@ from rillflow.functions.windows import time_window, window_start_ms
 from rillflow.operators.rising import rising_alerts
 from rillflow.operators.rows import threshold_routes
 from rillflow.operators.running import running_max
+from rillflow.operators.scan import Running, prefix_scan
 from rillflow.operators.validate import keyed_numeric_readings, valid_readings, valid_text_readings
 from rillflow.plans.output import output_dir, write_table
 from rillflow.plans.sql_parts import VALID_READINGS, VALID_TEXT_READINGS
@@ -299,3 +300,43 @@ SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE reset) AS clock_r
        count(*) FILTER (WHERE d >= 1000000 AND d < 60000000) AS from_1s_to_60s,
        count(*) FILTER (WHERE d >= 60000000) AS over_60s, CAST(floor(max(d) / 1000) AS BIGINT) AS max_delay_ms
 FROM d GROUP BY sensor_id"""
+
+
+# A pause between two arrivals of one sensor longer than this counts as a gap.
+GAP_THRESHOLD_MS = 60000
+
+
+def sensor_gap_report(spark: SparkSession, data_dir: str, threshold_ms: int = GAP_THRESHOLD_MS) -> DataFrame:
+    """Per sensor, pauses in arrival longer than ``threshold_ms``: how many, the longest, their total.
+
+    Silent stretches point at devices that stopped reporting. The previous
+    arrival of each sensor comes from a bucketed prefix scan, so a hot
+    sensor is split over many tasks. Sensors with no gap are listed with 0.
+    """
+    valid = readings(spark, data_dir).select("sensor_id", "seq", F.unix_micros("arrival_ts").alias("t"))
+    lagged = prefix_scan(valid, ["seq"], [Running("prev_t", "last", F.col("t"))], by=["sensor_id"],
+                         inclusive=False)
+    gap = F.col("t") - F.col("prev_t")
+    long_gap = F.when(gap > threshold_ms * 1000, gap)
+    return (lagged.groupBy("sensor_id")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count(long_gap).alias("gaps"),
+                 F.floor(F.coalesce(F.max(long_gap), F.lit(0)) / 1000).cast("bigint").alias("longest_gap_ms"),
+                 F.floor(F.coalesce(F.sum(long_gap), F.lit(0)) / 1000).cast("bigint").alias("gap_ms_total")))
+
+
+SENSOR_GAP_REPORT_SQL = "WITH " + VALID_READINGS + """,
+g AS (SELECT sensor_id, epoch_us(arrival_ts) - lag(epoch_us(arrival_ts)) OVER (PARTITION BY sensor_id ORDER BY seq) AS gap
+      FROM valid_readings)
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE gap > 60000000) AS gaps,
+       CAST(floor(coalesce(max(gap) FILTER (WHERE gap > 60000000), 0) / 1000) AS BIGINT) AS longest_gap_ms,
+       CAST(floor(coalesce(sum(gap) FILTER (WHERE gap > 60000000), 0) / 1000) AS BIGINT) AS gap_ms_total
+FROM g GROUP BY sensor_id"""
+
+
+def rising_alert_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising-temperature alerts per sensor per 5 s window of alert time."""
+    return (rising_alerts(_rising_input(spark, data_dir))
+            .groupBy("sensor_id", time_window(F.col("alert_ts"), ARRIVAL_WINDOW).alias("w"))
+            .agg(F.count(F.lit(1)).alias("alerts"))
+            .select("sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "alerts"))

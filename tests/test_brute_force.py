@@ -176,3 +176,12 @@ def test_timers_and_alerts_with_many_scan_ranges(spark, small_dir):
         spark.conf.unset("rillflow.scan.rowsPerBucket")
     assert_same_rows(timers, simulate_timers(parsed_feed1(small_dir)))
     assert_same_rows(alerts, simulate_rising(feed(small_dir, "readings")))
+
+
+def test_rising_alert_counts_per_window_agree_with_alerts(spark, small_dir):
+    alerts = readings.rising_temperature_alerts(spark, small_dir).toPandas()
+    alerts["w"] = alerts.alert_ts.dt.floor("5s")
+    expected = alerts.groupby(["sensor_id", "w"]).size()
+    got = readings.rising_alert_counts_per_window(spark, small_dir).toPandas()
+    got = got.set_index(["sensor_id", "window_start"])["alerts"]
+    assert len(got) == len(expected) and int(got.sum()) == int(expected.sum())

@@ -54,6 +54,7 @@ CHECKS = [
     (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
     (readings.arrival_delay_profile, readings.ARRIVAL_DELAY_PROFILE_SQL),
     (events.watermark_delay_coverage, events.WATERMARK_DELAY_COVERAGE_SQL),
+    (readings.sensor_gap_report, readings.SENSOR_GAP_REPORT_SQL),
 ]
 
 
