@@ -164,7 +164,7 @@ def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFram
         scan = {**scan, "bounds": bucket_bounds(base, "seq", scan.get("rows_per_bucket"))}
     lagged = prefix_scan(base, ["seq"], [Running("prev_temp", "last", F.col("temperature")),
                                          Running("prev_t", "last", F.col("t_us"))],
-                         by=["sensor_id"], inclusive=False, **scan)
+                         by=["sensor_id"], inclusive=False, reuse_input=True, **scan)
     if carried is None:
         # A deadline fires within a second of the rise that set it, so a
         # reading a second or more after the last strict rise starts with
@@ -175,7 +175,7 @@ def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFram
             rise = F.col("temperature") > F.col("prev_temp")
         lagged = prefix_scan(lagged.withColumn("_rise_t", F.when(rise, F.col("t_us"))), ["seq"],
                              [Running("last_rise_t", "last", F.col("_rise_t"))],
-                             by=["sensor_id"], inclusive=False, **scan)
+                             by=["sensor_id"], inclusive=False, reuse_input=True, **scan)
         settled = F.col("last_rise_t").isNull() | ((F.col("t_us") - F.col("last_rise_t")) >= SECOND_US)
     else:
         # with state carried in, only a gap of a second between readings settles it
@@ -187,7 +187,7 @@ def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFram
     start_seq = F.when(F.col("start"), F.col("seq"))
     chunked = prefix_scan(flagged, ["seq"], [Running("chunk", "last", start_seq),
                                              Running("before", "last", start_seq, inclusive=False)],
-                          by=["sensor_id"], inclusive=True, **scan)
+                          by=["sensor_id"], inclusive=True, reuse_input=True, **scan)
     # the first reading of each chunk also ends the chunk before it
     ends = (chunked.where(F.col("start") & F.col("before").isNotNull())
             .select("sensor_id", F.col("before").alias("chunk"), "seq", "t_us", "temperature",

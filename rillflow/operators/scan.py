@@ -23,6 +23,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.session import shared_dir
+
 DEFAULT_ROWS_PER_BUCKET = 1 << 18
 DEFAULT_MAX_BUCKETS = 1 << 17
 _KINDS = ("max", "min", "sum", "last", "first")
@@ -48,8 +50,8 @@ class Running:
 
 
 def bucket_bounds(df: DataFrame, column: str, rows_per_bucket: int | None = None,
-                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> tuple[int, int]:
-    """Origin and width of the ranges that cut ``column`` into buckets.
+                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> tuple[int, int, int]:
+    """Origin, width and number of the ranges that cut ``column`` into buckets.
 
     One small aggregate (min, max, count) is computed; the width is chosen so
     buckets hold about ``rows_per_bucket`` rows if values are spread evenly.
@@ -60,11 +62,11 @@ def bucket_bounds(df: DataFrame, column: str, rows_per_bucket: int | None = None
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None:
-        return 0, 1
+        return 0, 1, 1
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     buckets = max(1, min(max_buckets, -(-n // max(1, rows_per_bucket))))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    return lo, width
+    return lo, width, -(-(hi - lo + 1) // width)
 
 
 def _within(kind: str, expr: Column, frame) -> Column:
@@ -106,7 +108,7 @@ def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Sequence[Running],
                 by: Sequence[str] = (), inclusive: bool = True,
                 bucket_on: str | None = None, bounds: tuple[int, int] | None = None,
                 rows_per_bucket: int | None = None,
-                max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                max_buckets: int = DEFAULT_MAX_BUCKETS, reuse_input: bool = False) -> DataFrame:
     """Add running aggregates along ``order`` (within each ``by`` group).
 
     ``inclusive`` chooses whether a row's own value counts (a running max up
@@ -115,28 +117,42 @@ def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Sequence[Running],
 
     ``bucket_on`` (default: the first order column) must be an integral
     column that never decreases along ``order``; it is cut into ranges.
+
+    The input feeds two branches (range summary and in-range window). With
+    ``reuse_input`` it is checkpointed to the shared checkpoint folder first,
+    so an expensive input (such as an earlier scan) is computed once; chained
+    scans should set it.
     """
     by, order = list(by), list(order)
     bucket_on = bucket_on or order[0]
-    lo, width = bounds or bucket_bounds(df, bucket_on, rows_per_bucket, max_buckets)
-    # exact integer division (a double quotient could round across a range edge)
-    staged = df.withColumn("_bucket", F.expr(f"(`{bucket_on}` - {lo}) div {width}"))
-
-    summary = staged.groupBy(*by, "_bucket").agg(
-        *[_summary(a.kind, a.expr, order).alias(f"_s_{a.name}") for a in aggs])
-    preceding = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = summary.select(*by, "_bucket", *[
-        _within(a.kind, F.col(f"_s_{a.name}"), preceding).alias(f"_b_{a.name}") for a in aggs])
+    lo, width, buckets = bounds or bucket_bounds(df, bucket_on, rows_per_bucket, max_buckets)
 
-    def frame(agg: Running):
+    def frame(agg: Running, *keys: str):
         own = inclusive if agg.inclusive is None else agg.inclusive
-        return (Window.partitionBy(*by, "_bucket").orderBy(*order)
+        return (Window.partitionBy(*keys).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow if own else -1))
 
-    scanned = staged.select("*", *[_within(a.kind, a.expr, frame(a)).alias(f"_w_{a.name}") for a in aggs])
+    if buckets == 1:
+        # everything fits one range (at most rows_per_bucket rows): a plain window suffices
+        return df.select("*", *[_combine(a.kind, F.lit(None), _within(a.kind, a.expr, frame(a, *by)))
+                               .alias(a.name) for a in aggs])
+
+    if reuse_input:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
+    # exact integer division (a double quotient could round across a range edge)
+    staged = df.withColumn("_bucket", F.expr(f"(`{bucket_on}` - {lo}) div {width}"))
+    scanned = staged.select("*", *[_within(a.kind, a.expr, frame(a, *by, "_bucket")).alias(f"_w_{a.name}")
+                                   for a in aggs])
+    # The range summary is taken from the windowed rows, which are already
+    # partitioned by (key, range): both branches share one shuffle of the
+    # input, so chained scans never recompute what lies below them.
+    summary = scanned.groupBy(*by, "_bucket").agg(
+        *[_summary(a.kind, a.expr, order).alias(f"_s_{a.name}") for a in aggs])
+    preceding = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     keys = [*by, "_bucket"]
-    before = before.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                           *[f"_b_{a.name}" for a in aggs])
+    before = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[
+        _within(a.kind, F.col(f"_s_{a.name}"), preceding).alias(f"_b_{a.name}") for a in aggs])
     if not by:
         # at most max_buckets rows: bounded, so safe to broadcast
         before = F.broadcast(before)

@@ -47,6 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     cluster the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path and not spark.sparkContext.getCheckpointDir():
+        # the setting was given after the context started: apply it to DataFrame checkpoints too
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
@@ -55,6 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="rillflow-")
     spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(path)
     return path
 
 

@@ -1,6 +1,7 @@
 """Physical plan checks: nothing full-size funnels into one partition, and no Python runs per row.
 
-A single-partition exchange is allowed only where its input is already small:
+Plans are taken as they are at scale, with ordered scans cut into many
+ranges. A single-partition exchange is allowed only where its input is already small:
 under a broadcast (the range table of an unkeyed prefix scan, with a bounded
 number of rows), or right above a partial aggregate (one row per task for a
 global aggregate).
@@ -60,7 +61,12 @@ def single_partition_outside_broadcast(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_plan_scales(spark, small_dir, job):
-    plan = plan_text(job(spark, small_dir))
+    # plans as they are at scale: every ordered scan cut into many ranges
+    spark.conf.set("rillflow.scan.rowsPerBucket", "97")
+    try:
+        plan = plan_text(job(spark, small_dir))
+    finally:
+        spark.conf.unset("rillflow.scan.rowsPerBucket")
     assert not single_partition_outside_broadcast(plan), plan
     python_nodes = [n for n in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas") if n in plan]
     assert not python_nodes, python_nodes
