@@ -64,7 +64,7 @@ def gated_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("w.end").alias("window_end"), "readings", "avg_temperature"))
 
 
-# Reference SQL (DuckDB) of what each job returns, over the raw feeds.
+# Checking SQL (DuckDB) of what each job returns, over the raw feeds.
 
 _FIRE_ALERTS = VALID_TEXT_READINGS + """,
 merged AS (

@@ -169,7 +169,7 @@ def watermark_delay_coverage(spark: SparkSession, data_dir: str,
             .withColumn("delay_ms", F.col("delay_ms").cast("bigint")))
 
 
-# Reference SQL (DuckDB) of what each job returns, over the raw feeds.
+# Checking SQL (DuckDB) of what each job returns, over the raw feeds.
 
 WATERMARK_DELAY_COVERAGE_SQL = "WITH " + FEED1_WITH_MAX_BEFORE + """,
 delays AS (SELECT unnest([0, 1000, 5000, 10000, 30000, 60000]) AS delay_ms)

@@ -106,7 +106,7 @@ def positive_temperature_filter(spark: SparkSession, data_dir: str, threshold: f
     return V.dedupe_arrivals(above(raw, threshold))
 
 
-# Reference SQL (DuckDB) of what each job returns, over the raw feeds.
+# Checking SQL (DuckDB) of what each job returns, over the raw feeds.
 
 INGEST_READINGS_SQL = """
 SELECT DISTINCT seq, sensor_id, make_timestamp(ts_ms * 1000) AS ts, temperature, arrival_ts FROM readings

@@ -36,7 +36,7 @@ def pair_with_first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_with_first(pairs, by=["key"]).select("seq", "key", "side", "combined")
 
 
-# Reference SQL (DuckDB) of what each job returns, over the raw feeds.
+# Checking SQL (DuckDB) of what each job returns, over the raw feeds.
 
 COLOUR_REPLICATION_SQL = """
 SELECT seq, CAST(1 AS INTEGER) AS copy, colour FROM colours WHERE colour IN ('white', 'black')

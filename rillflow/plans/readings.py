@@ -210,7 +210,7 @@ def rising_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.max("alert_ts").alias("last_alert_ts")))
 
 
-# Reference SQL (DuckDB) of what each job returns, over the raw feeds.
+# Checking SQL (DuckDB) of what each job returns, over the raw feeds.
 
 SENSOR_LATEST_STATE_UPSERT_SQL = "WITH " + VALID_READINGS + """
 SELECT sensor_id, max(seq) AS last_seq, arg_max(ts_ms, seq) AS last_ts_ms,

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that check the jobs.
+"""Shared pieces of the checking SQL (DuckDB dialect) that states what the jobs return.
 
 Each job module keeps the full SQL of what its job returns as a constant
 named for it; these fragments state the parsing and validation rules once.

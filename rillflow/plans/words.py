@@ -59,7 +59,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("tokens")))
 
 
-# Reference SQL (DuckDB) of what each job returns, over the raw feeds.
+# Checking SQL (DuckDB) of what each job returns, over the raw feeds.
 
 TOKENIZE_LINES_SQL = "WITH " + TOKENS + """
 SELECT seq, pos, word FROM tokens"""

@@ -42,7 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their output tables, stream checkpoints and lineage cuts there,
-    so every executor and a restarted driver see the same files. On a local
+    so every executor and a restarted Spark driver see the same files. On a local
     master with no folder set, a fresh temporary folder is chosen once; on a
     cluster the setting is required.
     """

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same raw feeds."""
+"""Each job against its checking SQL, run by DuckDB over the same raw feeds."""
 
 from __future__ import annotations
 

@@ -128,7 +128,7 @@ REPLAYED = {"stream_running_max", "stream_window_revisions", "stream_fire_alerts
 @pytest.mark.parametrize("stream_job,table_job,feeds", [c for c in CASES if c[0].__name__ in REPLAYED],
                          ids=[c[0].__name__ for c in CASES if c[0].__name__ in REPLAYED])
 def test_replayed_batch_is_written_once(spark, small_dir, scratch_dir, stream_job, table_job, feeds):
-    """A batch that ran but was never committed (a lost driver) is run again without duplicates."""
+    """A batch that ran but was never committed (a lost Spark driver) is run again without duplicates."""
     from rillflow.session import job_dir
 
     dest = Path(scratch_dir) / "feeds"
