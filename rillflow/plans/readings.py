@@ -61,10 +61,11 @@ def merge_latest_state(state: DataFrame, update: DataFrame) -> DataFrame:
 
 
 def sensor_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sensor with its latest reading, maximum and count, upserted into a table.
+    """One row per sensor with its latest reading, maximum and count, as a state table.
 
-    The state table at the job's folder is merged with the new summaries and
-    replaced; its content depends only on the input.
+    The table job summarises the whole input and replaces the table at the
+    job's folder, so its content depends only on the input. The stream form
+    upserts each micro-batch's summaries with ``merge_latest_state``.
     """
     state = latest_state(readings(spark, data_dir))
     return write_table(state, f"{output_dir(spark, 'sensor_latest_state_upsert', data_dir)}/state")
