@@ -147,3 +147,36 @@ def test_replayed_batch_is_written_once(spark, small_dir, scratch_dir, stream_jo
     got = stream_job(spark, str(dest), per_feed_folders=True, max_files_per_trigger=1).toPandas()
     expected = table_job(spark, small_dir).toPandas()
     assert_same_rows(got, expected, list(expected.columns))
+
+
+def test_interval_trigger_keeps_running_until_stopped(spark, small_dir, scratch_dir):
+    """A long-lived query takes a micro-batch per interval and picks up files as they arrive."""
+    import time
+
+    from rillflow.operators.validate import valid_readings
+    from rillflow.streaming.runner import BatchStore, start_batches, stream_feed
+
+    dest = Path(scratch_dir) / "feeds"
+    pieces = cut_feed(small_dir, "readings", dest, 2)
+    write_piece(*pieces[0], 1_700_000_000)
+    store = BatchStore(spark, f"{scratch_dir}/job")
+
+    def step(batch, batch_id):
+        store.write("valid", batch_id, valid_readings(batch).select("seq"))
+
+    expected = valid_readings(spark.read.parquet(feed_path(small_dir, "readings"))).count()
+    query = start_batches(stream_feed(spark, str(dest), "readings", per_feed_folders=True),
+                          step, f"{scratch_dir}/job/checkpoint", interval="1 second")
+    try:
+        query.processAllAvailable()
+        write_piece(*pieces[1], 1_700_000_010)
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            query.processAllAvailable()
+            if store.output_rows("valid", "seq bigint").count() >= expected:
+                break
+            time.sleep(1)
+        assert query.isActive
+    finally:
+        query.stop()
+    assert store.output_rows("valid", "seq bigint").distinct().count() == expected
