@@ -42,6 +42,7 @@ class _Chunk:
         self.recorded = None     # literal form: the deadline recorded as pending
         self.last = None
         self.last_t = None
+        self.last_rise_t = None
 
     def reading(self, t: int, x: float, prev: float, out: list) -> None:
         if self.last is not None:
@@ -59,6 +60,8 @@ class _Chunk:
             elif x > prev and self.recorded is None:
                 self.recorded = t + SECOND_US
                 self.timers.append(self.recorded)
+            if prev != 0.0 and x > prev:
+                self.last_rise_t = t
         else:
             if self.pending is not None and self.pending <= t:
                 out.append(self.pending)
@@ -67,6 +70,8 @@ class _Chunk:
                 self.pending = None
             elif x > prev and self.pending is None:
                 self.pending = t + SECOND_US
+            if prev is not None and prev == prev and x > prev:
+                self.last_rise_t = t
         self.last, self.last_t = x, t
 
     def finish(self, end_t: int | None, out: list) -> None:
@@ -80,7 +85,7 @@ class _Chunk:
 
 
 _STATE_OUT = ("kind string, sensor_id string, alert_us bigint, "
-              "last_temp double, last_t_us bigint, pending_us bigint")
+              "last_temp double, last_t_us bigint, pending_us bigint, last_rise_us bigint")
 
 
 def _walker(literal: bool, carry: bool = False):
@@ -98,6 +103,7 @@ def _walker(literal: bool, carry: bool = False):
             "last_temp": pd.Series([None] * len(alerts) + [st[1] for st in states], dtype="float64"),
             "last_t_us": pd.Series([None] * len(alerts) + [st[2] for st in states], dtype="Int64"),
             "pending_us": pd.Series([None] * len(alerts) + [st[3] for st in states], dtype="Int64"),
+            "last_rise_us": pd.Series([None] * len(alerts) + [st[4] for st in states], dtype="Int64"),
         })
 
     def walk(batches):
@@ -105,7 +111,7 @@ def _walker(literal: bool, carry: bool = False):
 
         def close(sensors, alerts, states):
             if carry:
-                states.append((key[0], chunk.last, chunk.last_t, chunk.pending))
+                states.append((key[0], chunk.last, chunk.last_t, chunk.pending, chunk.last_rise_t))
             else:
                 out = []
                 chunk.finish(None, out)
@@ -115,13 +121,15 @@ def _walker(literal: bool, carry: bool = False):
         for pdf in batches:
             sensors, alerts, states = [], [], []
             names = ["sensor_id", "chunk", "t_us", "temperature", "prev_temp", "is_end", "is_state",
-                     "pending_us"]
+                     "pending_us", "rise_before"]
             cols = [pdf[c].tolist() if c in pdf else [None] * len(pdf) for c in names]
-            for sensor, cid, t, x, prev, is_end, is_state, pending in zip(*cols):
+            for sensor, cid, t, x, prev, is_end, is_state, pending, rise_before in zip(*cols):
                 if (sensor, cid) != key:
                     if not done:
                         close(sensors, alerts, states)
                     key, chunk, done = (sensor, cid), _Chunk(literal), False
+                    if rise_before is not None and rise_before == rise_before:
+                        chunk.last_rise_t = int(rise_before)
                 out = []
                 if is_state:
                     chunk.last, chunk.last_t = x, t
@@ -147,39 +155,37 @@ def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFram
 
     ``readings`` needs ``sensor_id, seq, temperature, arrival_ts``. Output
     columns: ``sensor_id, chunk, seq, t_us, temperature, prev_temp, is_end,
-    is_state, pending_us``. ``carried`` (``sensor_id, last_temp, last_t_us,
-    pending_us``) seeds each sensor with state from earlier batches; those
+    is_state, pending_us, rise_before``. ``carried`` (``sensor_id, last_temp,
+    last_t_us, pending_us, last_rise_us``) seeds each sensor with state from earlier batches; those
     rows take ``seq = state_seq``, which must precede every reading.
     """
     base = readings.select("sensor_id", "seq", "temperature",
                            F.unix_micros("arrival_ts").alias("t_us"),
-                           F.lit(False).alias("is_state"), F.lit(None).cast("bigint").alias("pending_us"))
+                           F.lit(False).alias("is_state"), F.lit(None).cast("bigint").alias("pending_us"),
+                           F.lit(None).cast("bigint").alias("rise_seed"))
     if carried is not None:
         base = base.unionByName(carried.select(
             "sensor_id", F.lit(state_seq).cast("bigint").alias("seq"),
             F.col("last_temp").alias("temperature"), F.col("last_t_us").alias("t_us"),
-            F.lit(True).alias("is_state"), "pending_us"))
+            F.lit(True).alias("is_state"), "pending_us", F.col("last_rise_us").alias("rise_seed")))
     if "bounds" not in scan:
         # one range cut of seq serves all three scans below
         scan = {**scan, "bounds": bucket_bounds(base, "seq", scan.get("rows_per_bucket"))}
-    lagged = prefix_scan(base, ["seq"], [Running("prev_temp", "last", F.col("temperature")),
-                                         Running("prev_t", "last", F.col("t_us"))],
+    lagged = prefix_scan(base, ["seq"], [Running("prev_temp", "last", F.col("temperature"))],
                          by=["sensor_id"], inclusive=False, reuse_input=True, **scan)
-    if carried is None:
-        # A deadline fires within a second of the rise that set it, so a
-        # reading a second or more after the last strict rise starts with
-        # nothing pending (and, in the literal form, no timers left).
-        if literal:
-            rise = (F.col("temperature") > F.col("prev_temp")) & (F.col("prev_temp") != 0.0)
-        else:
-            rise = F.col("temperature") > F.col("prev_temp")
-        lagged = prefix_scan(lagged.withColumn("_rise_t", F.when(rise, F.col("t_us"))), ["seq"],
-                             [Running("last_rise_t", "last", F.col("_rise_t"))],
-                             by=["sensor_id"], inclusive=False, reuse_input=True, **scan)
-        settled = F.col("last_rise_t").isNull() | ((F.col("t_us") - F.col("last_rise_t")) >= SECOND_US)
+    # A deadline fires within a second of the rise that set it, so a reading a
+    # second or more after the last strict rise starts with nothing pending
+    # (and, in the literal form, no timers left). Carried state rows bring the
+    # time of the sensor's last rise from earlier batches.
+    if literal:
+        rise = (F.col("temperature") > F.col("prev_temp")) & (F.col("prev_temp") != 0.0)
     else:
-        # with state carried in, only a gap of a second between readings settles it
-        settled = (F.col("t_us") - F.col("prev_t")) >= SECOND_US
+        rise = F.col("temperature") > F.col("prev_temp")
+    rise_t = F.when(F.col("is_state"), F.col("rise_seed")).when(rise, F.col("t_us"))
+    lagged = prefix_scan(lagged.withColumn("_rise_t", rise_t), ["seq"],
+                         [Running("last_rise_t", "last", F.col("_rise_t"))],
+                         by=["sensor_id"], inclusive=False, reuse_input=True, **scan)
+    settled = F.col("last_rise_t").isNull() | ((F.col("t_us") - F.col("last_rise_t")) >= SECOND_US)
     start = F.col("prev_temp").isNull() | settled
     if not literal:
         start = start | (F.col("temperature") < F.col("prev_temp"))
@@ -192,9 +198,13 @@ def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFram
     ends = (chunked.where(F.col("start") & F.col("before").isNotNull())
             .select("sensor_id", F.col("before").alias("chunk"), "seq", "t_us", "temperature",
                     "prev_temp", F.lit(True).alias("is_end"), F.lit(False).alias("is_state"),
-                    F.lit(None).cast("bigint").alias("pending_us")))
+                    F.lit(None).cast("bigint").alias("pending_us"),
+                    F.lit(None).cast("bigint").alias("rise_before")))
+    # the last rise before each row (for a state row, the one it carries)
+    rise_before = F.when(F.col("is_state"), F.col("rise_seed")).otherwise(F.col("last_rise_t"))
     body = chunked.select("sensor_id", "chunk", "seq", "t_us", "temperature", "prev_temp",
-                          F.lit(False).alias("is_end"), "is_state", "pending_us")
+                          F.lit(False).alias("is_end"), "is_state", "pending_us",
+                          rise_before.alias("rise_before"))
     return body.unionByName(ends)
 
 
@@ -217,7 +227,7 @@ def rising_alerts(readings: DataFrame, literal: bool = False, **scan) -> DataFra
 def rising_alerts_step(readings: DataFrame, carried: DataFrame, **scan) -> tuple[DataFrame, DataFrame]:
     """One micro-batch of the rising alert: alerts so far, and each sensor's state to carry.
 
-    State per sensor is ``last_temp, last_t_us, pending_us``; pending
+    State per sensor is ``last_temp, last_t_us, pending_us, last_rise_us``; pending
     deadlines fire in a later batch (or at the end of input).
     """
     first = readings.agg(F.min("seq")).first()[0]
@@ -226,5 +236,6 @@ def rising_alerts_step(readings: DataFrame, carried: DataFrame, **scan) -> tuple
                           False, carry=True)
     alerts = walked.where(F.col("kind") == "alert").select(
         "sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
-    state = walked.where(F.col("kind") == "state").select("sensor_id", "last_temp", "last_t_us", "pending_us")
+    state = walked.where(F.col("kind") == "state").select(
+        "sensor_id", "last_temp", "last_t_us", "pending_us", "last_rise_us")
     return alerts, state

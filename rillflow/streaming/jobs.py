@@ -55,7 +55,7 @@ REVISIONS = ("key string, window_start_ms bigint, window_end_ms bigint, revision
              "events bigint, is_update boolean")
 PENDING_TIMERS = "key string, deadline_ms bigint"
 FIRINGS = "key string, deadline_ms bigint, fire_pos bigint"
-RISING_STATE = "sensor_id string, last_temp double, last_t_us bigint, pending_us bigint"
+RISING_STATE = "sensor_id string, last_temp double, last_t_us bigint, pending_us bigint, last_rise_us bigint"
 ALERTS = "sensor_id string, alert_ts timestamp"
 TEXT_ROW = ("seq bigint, sensor_id string, reading_time string, temperature double, "
             "arrival_ts timestamp, level string, _input string")
