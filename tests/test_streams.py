@@ -122,7 +122,7 @@ def test_feed_schemas_cover_stream_inputs():
 
 
 REPLAYED = {"stream_running_max", "stream_window_revisions", "stream_fire_alerts", "stream_event_timers",
-            "stream_running_word_count", "stream_ingest_readings"}
+            "stream_running_word_count", "stream_ingest_readings", "stream_rising_alerts", "stream_timed_gate"}
 
 
 @pytest.mark.parametrize("stream_job,table_job,feeds", [c for c in CASES if c[0].__name__ in REPLAYED],
