@@ -73,7 +73,7 @@ class LanguageModel:
         ids = np.fromiter((numbers.setdefault(w, len(numbers)) for i in order for w in texts[i]), "int32")
         k = len(self.languages)
         shares = np.zeros((len(texts), k))
-        if not len(ids):
+        if not len(ids) or not k:
             return shares
         scores = self.word_scores(list(numbers))
         ordered = lengths[order]
@@ -117,7 +117,7 @@ def fit_languages(spans: list[list[str]], labels: list[str], steps: int = 40, ra
     sequences = len(words) // length
     words, truth = words[:sequences * length], truth[:sequences * length].reshape(sequences, length)
     numbers: dict[str, int] = {}
-    ids = np.array([numbers.setdefault(w, len(numbers)) for w in words]).reshape(sequences, length)
+    ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], "int64").reshape(sequences, length)
     often = np.bincount(ids.ravel())
     lexicon = {w: n for n, w in enumerate(w for w, i in numbers.items() if often[i] > 2)}
     model = LanguageModel(languages, np.zeros((1 << GRAM_BITS, k), "float32"), lexicon,
@@ -209,7 +209,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
                 if words > WORDS_AT_ONCE or i == len(texts) - 1:
                     found[start:i + 1] = model.shares([words_of(t) for t in texts[start:i + 1]])
                     start, words = i + 1, 0
-            best = found.argmax(axis=1) if model.languages else np.zeros(len(texts), int)
+            best = found.argmax(axis=1) if model.languages else [0] * len(texts)
             known = [bool(model.languages and LETTER.search(t)) for t in texts]
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"],
