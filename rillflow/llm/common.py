@@ -44,3 +44,9 @@ def join_spread(rows: DataFrame, table: DataFrame, key: str, row: str, salts: in
     dealt = rows.withColumn(salt, F.pmod(F.xxhash64(row), F.lit(salts)))
     places = dealt.select(key, salt).distinct().join(table, key)
     return dealt.join(places, [key, salt]).drop(salt)
+
+
+def semi_join(rows: DataFrame, keys: DataFrame, key: str, most_rows: int = 1_000_000) -> DataFrame:
+    """``rows`` whose ``key`` is in ``keys``; the keys are broadcast if a count finds at most ``most_rows``."""
+    keys = checkpointed(keys.select(key).distinct())
+    return rows.join(F.broadcast(keys) if keys.count() <= most_rows else keys, key, "left_semi")

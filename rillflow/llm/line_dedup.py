@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import checkpointed, join_spread, text_or_empty
+from rillflow.llm.common import checkpointed, join_spread, semi_join, text_or_empty
 from rillflow.llm.components import connected
 
 EDITS = 2
@@ -47,17 +47,20 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     """
     width = 2 * edits + 1
     band = (1 << width) - 1
-    first, second = F.split(a, ""), F.split(b, "")
+    n, m = F.length(a), F.length(b)
+    chars = F.split(a, "")
+    # each character of b, beside those of a on the diagonals around it
+    around = [F.concat(F.array_repeat(F.lit(None).cast("string"), edits - d), chars) if d < edits
+              else F.slice(chars, d - edits + 1, F.greatest(n, F.lit(1))) for d in range(width)]
+    steps = F.slice(F.arrays_zip(F.split(b, "").alias("b"), *(c.alias(f"a{d}") for d, c in enumerate(around))), 1, m)
 
     def reach(state: Column, errors: int) -> Column:
         return F.shiftright(state, errors * width).bitwiseAND(F.lit(band))
 
-    def advance(state: Column, at: Column) -> Column:
-        same = None
-        for diagonal in range(width):
-            char = F.get(first, at + (diagonal - edits))
-            bit = F.when(char == F.get(second, at), F.lit(1 << diagonal)).otherwise(F.lit(0))
-            same = bit if same is None else same.bitwiseOR(bit)
+    def advance(state: Column, step: Column) -> Column:
+        same = F.lit(0)
+        for d in range(width):
+            same = same.bitwiseOR(F.when(step[f"a{d}"] == step["b"], F.lit(1 << d)).otherwise(F.lit(0)))
         packed = same.cast("long").bitwiseAND(reach(state, 0))
         for errors in range(1, edits + 1):
             before = reach(state, errors - 1)
@@ -70,8 +73,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
     start = sum(((1 << (e + 1)) - 1 << edits) << e * width for e in range(edits + 1))
     n, m = F.length(a), F.length(b)
-    end = F.aggregate(F.sequence(F.lit(0), m - 1), F.lit(start).cast("long"), advance)
-    end = F.when(m == 0, F.lit(start).cast("long")).otherwise(end)
+    end = F.aggregate(steps, F.lit(start).cast("long"), advance)
     diagonal = F.call_function("shiftright", reach(end, edits), n - m + edits)
     return (F.abs(n - m) <= edits) & (diagonal.bitwiseAND(F.lit(1)) == 1)
 
@@ -96,16 +98,20 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     lines = lines.withColumn("id", F.xxhash64("line"))
     places = checkpointed(lines.select("doc_id", "row", "line_no", "id"))
 
-    chars = F.length("line")
-    probes = (lines.where(chars >= least_chars)
-              .select("id", F.explode(segment_probes(F.col("line"), chars, edits, least_chars)).alias("probe"))
-              .select("id", "probe.key", "probe.own").distinct())
-    own = probes.where("own").select("key", F.col("id").alias("a"))
-    found = own.join(probes.select("key", F.col("id").alias("b")), "key").where("a <> b")
-    pairs = checkpointed(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = lines.select("id", "line").join(asked, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
-    texts = checkpointed(texts)
+    long_lines = lines.select("id", "line", F.length("line").alias("chars")).where(F.col("chars") >= least_chars)
+    probes = long_lines.select(
+        "id", F.explode(segment_probes(F.col("line"), F.col("chars"), edits, least_chars)).alias("probe")
+    ).select("id", "probe.key", "probe.own")
+    # few probes meet another line: find their keys by sums alone, then join only those
+    shared = (probes.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("own").alias("own"))
+              .where("own and least <> most").select("key"))
+    met = checkpointed(semi_join(probes, shared, "key").distinct())
+    pairs = checkpointed(
+        met.where("own").select("key", F.col("id").alias("a")).join(met.select("key", F.col("id").alias("b")), "key")
+        .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = checkpointed(semi_join(lines.select("id", "line"), asked, "id").groupBy("id")
+                         .agg(F.first("line").alias("line")))
     links = checkpointed(
         pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
