@@ -78,6 +78,17 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(n - m) <= edits) & (diagonal.bitwiseAND(F.lit(1)) == 1)
 
 
+def most_pieces_kept(a: Column, b: Column, edits: int, pieces: int = 16) -> Column:
+    """A quick test that every pair within ``edits`` edits passes.
+
+    Cut ``a`` into ``pieces`` parts: an edit spoils at most one, so all but ``edits`` of them
+    must occur in ``b``.
+    """
+    size = F.ceil(F.length(a) / pieces).cast("int")
+    kept = sum(F.contains(b, F.substring(a, size * i + 1, size)).cast("int") for i in range(pieces))
+    return kept >= pieces - edits
+
+
 def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every line of every document, and which line of each class is the first.
@@ -115,7 +126,8 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     links = checkpointed(
         pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-        .where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
+        .where(most_pieces_kept(F.col("line_a"), F.col("line_b"), edits)
+               & within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
 
     degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links")))
     linked = connected(links).join(degree, F.col("node") == F.col("id")).select("id", "component", "links")
