@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # The six ASCII whitespace characters that separate tokens: space, tab,
 # line feed, vertical tab, form feed and carriage return. No-break and
 # ideographic spaces are ordinary characters.
+WHITESPACE = " \t\n\x0b\f\r"
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
 # An optional sign followed by ASCII digits, and nothing else.
@@ -24,7 +25,7 @@ def space_fields(line: Column) -> Column:
     ``''`` gives no fields; leading and repeated spaces still give empty
     fields, so ``'k  5'`` gives ``[k, '', 5]``.
     """
-    stripped = F.regexp_replace(line, r" +\z", "")
+    stripped = F.rtrim(line, F.lit(" "))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, " ", -1))
 
@@ -42,7 +43,7 @@ def whitespace_tokens(line: Column) -> Column:
     none; leading and repeated separators give empty tokens. Case,
     punctuation and Unicode are kept as they are.
     """
-    stripped = F.regexp_replace(line, WHITESPACE_CLASS + r"+\z", "")
+    stripped = F.rtrim(line, F.lit(WHITESPACE))
     return (F.when((stripped == "") & (line != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, WHITESPACE_CLASS, -1)))
 

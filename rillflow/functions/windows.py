@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 
 def window_start_ms(ts_ms: Column, size_ms: int) -> Column:
-    """Start of the ``[start, start + size)`` window holding ``ts_ms``; floors negatives."""
-    return ts_ms - F.pmod(ts_ms, F.lit(size_ms))
+    """Start of the ``[start, start + size)`` window holding ``ts_ms``; floors negatives.
+
+    Null where it does not fit 64 bits.
+    """
+    return F.try_subtract(ts_ms, F.pmod(ts_ms, F.lit(size_ms)))
 
 
 def window_end_ms(ts_ms: Column, size_ms: int) -> Column:
-    """Exclusive end of the window holding ``ts_ms``."""
-    return window_start_ms(ts_ms, size_ms) + F.lit(size_ms)
+    """Exclusive end of the window holding ``ts_ms``; null where it does not fit 64 bits."""
+    return F.try_add(window_start_ms(ts_ms, size_ms), F.lit(size_ms))
 
 
 def time_window(ts: Column, size: str = "5 seconds") -> Column:

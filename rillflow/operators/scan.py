@@ -141,23 +141,27 @@ def prefix_scan(df: DataFrame, order: Sequence[str], aggs: Sequence[Running],
         shared_dir(df.sparkSession)
         df = df.checkpoint()
     # exact integer division (a double quotient could round across a range edge)
-    staged = df.withColumn("_bucket", F.expr(f"(`{bucket_on}` - {lo}) div {width}"))
-    scanned = staged.select("*", *[_within(a.kind, a.expr, frame(a, *by, "_bucket")).alias(f"_w_{a.name}")
+    # keys as text that is never null, so that the join below can use plain equality
+    # and finds the rows partitioned as the windows left them
+    # (a range wider than 63 bits is measured in decimals)
+    place = f"`{bucket_on}`" if width * buckets < 1 << 62 else f"cast(`{bucket_on}` as decimal(20, 0))"
+    key_names = [f"_key_{k}" for k in by]
+    staged = df.withColumns(
+        {n: F.coalesce(F.concat(F.lit("."), F.col(k).cast("string")), F.lit(""))
+         for n, k in zip(key_names, by, strict=True)}
+        | {"_bucket": F.expr(f"({place} - {lo}) div {width}")})
+    scanned = staged.select("*", *[_within(a.kind, a.expr, frame(a, *key_names, "_bucket")).alias(f"_w_{a.name}")
                                    for a in aggs])
-    # The range summary is taken from the windowed rows, which are already
-    # partitioned by (key, range): both branches share one shuffle of the
-    # input, so chained scans never recompute what lies below them.
-    summary = scanned.groupBy(*by, "_bucket").agg(
+    # The summary reads the input again unless it is checkpointed (``reuse_input``).
+    keys = [*key_names, "_bucket"]
+    summary = staged.groupBy(*keys).agg(
         *[_summary(a.kind, a.expr, order).alias(f"_s_{a.name}") for a in aggs])
-    preceding = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    keys = [*by, "_bucket"]
-    before = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[
+    preceding = Window.partitionBy(*key_names).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = summary.select(*keys, *[
         _within(a.kind, F.col(f"_s_{a.name}"), preceding).alias(f"_b_{a.name}") for a in aggs])
     if not by:
         # at most max_buckets rows: bounded, so safe to broadcast
         before = F.broadcast(before)
-    # null-safe: a null key is a group of its own, as in the window partitions
-    cond = [scanned[k].eqNullSafe(before[f"_k_{k}"]) for k in keys]
-    joined = scanned.join(before, on=cond, how="left")
-    return joined.select(*[scanned[c] for c in df.columns], *[
+    joined = scanned.join(before, on=keys, how="left")
+    return joined.select(*df.columns, *[
         _combine(a.kind, F.col(f"_b_{a.name}"), F.col(f"_w_{a.name}")).alias(a.name) for a in aggs])

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from rillflow.functions.windows import add_ms
 from rillflow.operators.scan import Running, prefix_scan
 
+LAST_MS = (1 << 63) - 1
+
 
 def first_arrival_after(events: DataFrame, points: DataFrame, **scan) -> DataFrame:
     """For each distinct value ``v`` of ``points.v``: the smallest ``seq`` of an event with ``ts_ms > v``.
@@ -41,9 +43,11 @@ def event_time_timers(events: DataFrame, delay_ms: int = 10000, **scan) -> DataF
 
     Returns ``key, deadline_ms, firing``: one row per firing, numbered from 1
     for each key and deadline. Timers still pending at the end of input fire
-    then, once per key and deadline.
+    then, once per key and deadline. A deadline that does not fit 64 bits is the
+    last one that does.
     """
-    timers = events.select("key", "seq", (F.col("ts_ms") + F.lit(delay_ms)).alias("deadline_ms"))
+    deadline = F.coalesce(F.try_add("ts_ms", F.lit(delay_ms)), F.lit(LAST_MS))
+    timers = events.select("key", "seq", deadline.alias("deadline_ms"))
     fire_at = first_arrival_after(events, timers.select(F.col("deadline_ms").alias("v")), **scan)
     joined = timers.join(fire_at, timers["deadline_ms"] == fire_at["v"], "left")
     shared = F.col("first_after").isNull() | (F.col("seq") <= F.col("first_after"))

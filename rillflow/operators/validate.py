@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from rillflow.functions.text import field, seconds_to_ms, space_fields
 
 # Reasons a raw reading is rejected, checked in this order.
-READING_REASONS = ("null_key", "null_time", "null_value", "nan_value")
+READING_REASONS = ("null_key", "null_time", "bad_time", "null_value", "nan_value")
+
+# Times further from 1970 than this (about 285,000 years) are no epoch
+# milliseconds, and may not fit a timestamp.
+MOST_TIME_MS = 9_000_000_000_000_000
 
 
 def dedupe_arrivals(df: DataFrame) -> DataFrame:
@@ -23,10 +27,16 @@ def valid_temperature(temp: Column) -> Column:
     return temp.isNotNull() & ~F.isnan(temp)
 
 
+def usable_time(ts_ms: Column) -> Column:
+    """Time is present and can be epoch milliseconds (nanoseconds, for one, can not)."""
+    return ts_ms.isNotNull() & ts_ms.between(-MOST_TIME_MS, MOST_TIME_MS)
+
+
 def reading_outcome(df: DataFrame) -> Column:
     """First rejection reason of an epoch-millisecond reading, or null if valid."""
     return (F.when(F.col("sensor_id").isNull(), "null_key")
             .when(F.col("ts_ms").isNull(), "null_time")
+            .when(~usable_time(F.col("ts_ms")), "bad_time")
             .when(F.col("temperature").isNull(), "null_value")
             .when(F.isnan("temperature"), "nan_value"))
 
@@ -34,7 +44,7 @@ def reading_outcome(df: DataFrame) -> Column:
 def valid_readings(readings: DataFrame) -> DataFrame:
     """Readings with a key, a time and a numeric temperature, once per seq."""
     return dedupe_arrivals(readings.where(
-        F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull()
+        F.col("sensor_id").isNotNull() & usable_time(F.col("ts_ms"))
         & valid_temperature(F.col("temperature"))))
 
 

@@ -132,7 +132,7 @@ def window_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return (events.groupBy("key", window_start_ms(F.col("ts_ms"), WINDOW_MS).alias("window_start_ms"))
             .agg(F.count(F.lit(1)).alias("events"))
             .select("key", "window_start_ms",
-                    (F.col("window_start_ms") + WINDOW_MS).alias("window_end_ms"), "events"))
+                    F.try_add("window_start_ms", F.lit(WINDOW_MS)).alias("window_end_ms"), "events"))
 
 
 def event_time_timers(spark: SparkSession, data_dir: str) -> DataFrame:

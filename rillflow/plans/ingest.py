@@ -10,6 +10,7 @@ from rillflow.operators.rows import above
 from rillflow.plans.output import output_dir, write_outcomes, write_table
 from rillflow.plans.sql_parts import PARSED_EVENTS
 from rillflow.sources import read_feed
+from rillflow.sources.feeds import FEED_SCHEMAS
 
 CLEAN_READING_COLUMNS = ["seq", "sensor_id", "ts", "temperature", "arrival_ts"]
 
@@ -30,19 +31,23 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = V.dedupe_arrivals(read_feed(spark, data_dir, "readings"))
     tagged = raw.select(
-        "seq", "sensor_id", "ts_ms", F.timestamp_millis("ts_ms").alias("ts"), "temperature", "arrival_ts",
+        "seq", "sensor_id", "ts_ms",
+        F.when(V.usable_time(F.col("ts_ms")), F.timestamp_millis("ts_ms")).alias("ts"), "temperature", "arrival_ts",
         V.reading_outcome(raw).alias("reason"),
         F.when(V.reading_outcome(raw).isNull(), "clean").otherwise("rejected").alias("status"),
-        *event_partitions(F.col("ts_ms")))
+        *event_partitions(F.when(V.usable_time(F.col("ts_ms")), F.col("ts_ms"))))
     out = output_dir(spark, "ingest_readings", data_dir)
-    write_table(tagged, f"{out}/readings", ["status", "event_date", "event_hour"])
-    return spark.read.parquet(f"{out}/readings/status=clean").select(*CLEAN_READING_COLUMNS)
+    parts = ["status", "event_date", "event_hour"]
+    # a few large files per hour, and a crowded hour split over several tasks
+    written = write_table(tagged.hint("rebalance", *parts), f"{out}/readings", parts)
+    return written.where(F.col("status") == "clean").select(*CLEAN_READING_COLUMNS)
 
 
 def ingest_readings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejects written by ``ingest_readings``: raw columns and the reason."""
     out = output_dir(spark, "ingest_readings", data_dir)
-    return spark.read.parquet(f"{out}/readings/status=rejected").select(
+    schema = f"{FEED_SCHEMAS['readings']}, reason string, status string"
+    return spark.read.schema(schema).parquet(f"{out}/readings").where(F.col("status") == "rejected").select(
         "seq", "sensor_id", "ts_ms", "temperature", "arrival_ts", "reason")
 
 

@@ -9,12 +9,15 @@ from rillflow.session import job_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing an earlier run) and return the written table."""
+    """Write ``df`` to ``path`` (replacing an earlier run) and return the written table.
+
+    It is read with the schema of ``df``, so a table without rows keeps its columns.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_outcomes(outcomes, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -28,8 +31,8 @@ def write_outcomes(outcomes, path: str, partition_by: list[str] | None = None) -
     tagged = outcomes.tagged.select(
         *columns, *[c for c in (partition_by or []) if c not in columns],
         F.when(F.col("reason").isNull(), "clean").otherwise("rejected").alias("status"))
-    write_table(tagged, path, ["status", *(partition_by or [])])
-    return outcomes.tagged.sparkSession.read.parquet(f"{path}/status=clean").select(*outcomes.clean_columns)
+    written = write_table(tagged, path, ["status", *(partition_by or [])])
+    return written.where(F.col("status") == "clean").select(*outcomes.clean_columns)
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:

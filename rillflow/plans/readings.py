@@ -10,7 +10,7 @@ from rillflow.operators.rising import rising_alerts
 from rillflow.operators.rows import threshold_routes
 from rillflow.operators.running import running_max
 from rillflow.operators.scan import Running, prefix_scan
-from rillflow.operators.validate import keyed_numeric_readings, valid_readings, valid_text_readings
+from rillflow.operators.validate import keyed_numeric_readings, valid_readings, valid_temperature, valid_text_readings
 from rillflow.plans.output import output_dir, write_table
 from rillflow.plans.sql_parts import VALID_READINGS, VALID_TEXT_READINGS
 from rillflow.sources import read_feed
@@ -84,7 +84,14 @@ def threshold_side_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hot_text_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text_readings(spark, data_dir).where(F.col("sensor_id") == HOT_SENSOR)
+    """The hot sensor's valid readings; other sensors are left in the files."""
+    return valid_text_readings(read_feed(spark, data_dir, "readings_text").where(F.col("sensor_id") == HOT_SENSOR))
+
+
+def _hot_text_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``_hot_text_readings``, with re-delivered copies: they do not change a minimum or maximum."""
+    return read_feed(spark, data_dir, "readings_text").where(
+        (F.col("sensor_id") == HOT_SENSOR) & valid_temperature(F.col("temperature")))
 
 
 def hot_sensor_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +125,7 @@ def window_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_sensor_window_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """sensor_1's minimum and maximum temperature per 5 s arrival-time window."""
-    return (_hot_text_readings(spark, data_dir)
+    return (_hot_text_arrivals(spark, data_dir)
             .groupBy("sensor_id", time_window(F.col("arrival_ts"), ARRIVAL_WINDOW).alias("w"))
             .agg(F.min("temperature").alias("min_temperature"),
                  F.max("temperature").alias("max_temperature"))
@@ -134,7 +141,7 @@ def hot_sensor_window_min_max_incremental(spark: SparkSession, data_dir: str) ->
     buffering its rows; Spark folds them per task before the shuffle
     (partial aggregation) and merges the partial results after it.
     """
-    hot = _hot_text_readings(spark, data_dir).select(
+    hot = _hot_text_arrivals(spark, data_dir).select(
         "sensor_id", time_window(F.col("arrival_ts"), ARRIVAL_WINDOW).alias("w"),
         F.struct(F.col("temperature").alias("lo"), F.col("temperature").alias("hi")).alias("acc"))
     folded = hot.groupBy("sensor_id", "w").agg(
@@ -169,12 +176,13 @@ def approx_distinct_sensors_per_window(spark: SparkSession, data_dir: str) -> Da
 
     The sketch is mergeable, so partial sketches are built before the
     shuffle and the state per window is a fixed few kilobytes. Readings are
-    counted exactly per arrival.
+    counted exactly per arrival. The sketch skips empty strings, so every id
+    gets a character in front.
     """
     valid = readings(spark, data_dir)
     return (valid.groupBy(window_start_ms(F.col("ts_ms"), SKETCH_WINDOW_MS).alias("window_start_ms"))
             .agg(F.count(F.lit(1)).alias("readings"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", HLL_LG_K)).alias("sensors"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), "sensor_id"), HLL_LG_K)).alias("sensors"))
             .select("window_start_ms", (F.col("window_start_ms") + SKETCH_WINDOW_MS).alias("window_end_ms"),
                     "readings", "sensors"))
 

@@ -53,9 +53,12 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct words (HLL sketch) and the exact token count."""
+    """Estimated distinct words (HLL sketch) and the exact token count.
+
+    The sketch skips empty strings, so every word gets a character in front.
+    """
     return (tokens(read_feed(spark, data_dir, "text_lines").select("seq", "line"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_LG_K)).alias("distinct_words"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), "word"), HLL_LG_K)).alias("distinct_words"),
                  F.count(F.lit(1)).alias("tokens")))
 
 

@@ -26,23 +26,32 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from rillflow.sources.feeds import FEED_SCHEMAS
+from rillflow.sources.feeds import FEED_SCHEMAS, feed_path
 
 
 def stream_feed(spark: SparkSession, data_dir: str, name: str, per_feed_folders: bool = False,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw feed as a file stream with its declared schema.
 
-    By default the feed is the file ``<data_dir>/<name>.parquet`` (and any
-    later file of that name pattern); with ``per_feed_folders`` it is every
-    parquet file in the folder ``<data_dir>/<name>``, picked up as files arrive.
+    By default the feed is ``<data_dir>/<name>.parquet``: a single file, or a
+    folder whose part files are picked up as they arrive. With
+    ``per_feed_folders`` it is the folder ``<data_dir>/<name>``.
     """
     reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if per_feed_folders:
         return reader.parquet(f"{data_dir.rstrip('/')}/{name}")
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    path = feed_path(data_dir, name)
+    if _is_single_file(spark, path, name):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
+
+
+def _is_single_file(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether a feed is stored as one file rather than a folder of part files."""
+    files = spark.read.schema(FEED_SCHEMAS[name]).parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
 
 
 class BatchStore:
