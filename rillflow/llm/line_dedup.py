@@ -12,8 +12,8 @@ EDITS = 2
 LEAST_CHARS = 32
 
 
-def segment_probes(line: Column, chars: Column, edits: int, least: int) -> Column:
-    """The substrings of a line that a line within ``edits`` edits may hold as a segment.
+def segment_probes(lines: DataFrame, edits: int, least: int) -> DataFrame:
+    """The substrings of each line that a line within ``edits`` edits may hold as a segment: ``id, key, own``.
 
     A line is cut into ``edits + 1`` segments of nearly equal length. One of them
     survives ``edits`` edits unchanged, close to its old place. For each length
@@ -22,19 +22,18 @@ def segment_probes(line: Column, chars: Column, edits: int, least: int) -> Colum
     line's own segments are among the probes and are marked as ``own``.
     """
     parts = edits + 1
-    probes = []
-    for shorter in range(edits + 1):
-        other = chars - shorter
-        base, longer = F.floor(other / parts), other % parts
-        for i in range(parts):
-            # the last `longer` segments have one character more
-            start = base * i + F.greatest(longer - (parts - i), F.lit(0))
-            size = base + (F.lit(parts - i) <= longer).cast("int")
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                segment = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-                probes.append(F.when(other >= least, F.struct(
-                    F.xxhash64(F.lit(i), other, segment).alias("key"), F.lit(shorter == shift == 0).alias("own"))))
-    return F.array_compact(F.array(*probes))
+    # one small expression over a table of probes: Java compiles it, unlike one expression per probe
+    probes = [F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("part"), F.lit(shift).alias("shift"))
+              for shorter in range(edits + 1) for i in range(parts)
+              for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
+    other, part = F.col("chars") - F.col("shorter"), F.col("part")
+    base, longer = F.floor(other / parts).cast("int"), other % parts
+    # the last `longer` segments have one character more
+    start = base * part + F.greatest(longer - (parts - part), F.lit(0))
+    size = base + (parts - part <= longer).cast("int")
+    return (lines.select("id", "line", "chars", F.inline(F.array(*probes))).where(other >= least)
+            .select("id", F.xxhash64(part, other, F.substring("line", start + F.col("shift") + 1, size)).alias("key"),
+                    ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own")))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -78,6 +77,26 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(n - m) <= edits) & (diagonal.bitwiseAND(F.lit(1)) == 1)
 
 
+def common_start(a: Column, b: Column, most_bits: int = 21) -> Column:
+    """How many characters two strings share at the start, found by halving; less than ``2 ** most_bits``."""
+    shorter = F.least(F.length(a), F.length(b))
+
+    def extend(known: Column, size: Column) -> Column:
+        same = F.substring(a, known + 1, size) == F.substring(b, known + 1, size)
+        return F.when((known + size <= shorter) & same, known + size).otherwise(known)
+
+    return F.aggregate(F.array(*(F.lit(1 << n) for n in reversed(range(most_bits)))), F.lit(0), extend)
+
+
+def without_common_ends(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """``pairs`` with what the strings share at the start and the end cut off; their edit distance stays."""
+    for _ in range(2):
+        pairs = pairs.withColumn("shared", common_start(F.col(a), F.col(b)))
+        # the second pass works on the ends, and turns the strings round again
+        pairs = pairs.withColumns({c: F.reverse(F.substring(c, F.col("shared") + 1, F.length(c))) for c in (a, b)})
+    return pairs.drop("shared")
+
+
 def most_pieces_kept(a: Column, b: Column, edits: int, pieces: int = 16) -> Column:
     """A quick test that every pair within ``edits`` edits passes.
 
@@ -110,9 +129,7 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     places = checkpointed(lines.select("doc_id", "row", "line_no", "id"))
 
     long_lines = lines.select("id", "line", F.length("line").alias("chars")).where(F.col("chars") >= least_chars)
-    probes = long_lines.select(
-        "id", F.explode(segment_probes(F.col("line"), F.col("chars"), edits, least_chars)).alias("probe")
-    ).select("id", "probe.key", "probe.own")
+    probes = segment_probes(long_lines, edits, least_chars)
     # few probes meet another line: find their keys by sums alone, then join only those
     shared = (probes.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("own").alias("own"))
               .where("own and least <> most").select("key"))
@@ -123,11 +140,12 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     texts = checkpointed(semi_join(lines.select("id", "line"), asked, "id").groupBy("id")
                          .agg(F.first("line").alias("line")))
-    links = checkpointed(
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-        .where(most_pieces_kept(F.col("line_a"), F.col("line_b"), edits)
-               & within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
+    likely = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+              .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
+              .where(most_pieces_kept(F.col("line_a"), F.col("line_b"), edits)))
+    # stored, or the filter would be moved below and cut the ends again for each use of a line
+    cut = checkpointed(without_common_ends(likely, "line_a", "line_b"))
+    links = checkpointed(cut.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
 
     degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links")))
     linked = connected(links).join(degree, F.col("node") == F.col("id")).select("id", "component", "links")

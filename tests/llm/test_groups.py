@@ -127,6 +127,18 @@ def test_bit_parallel_distance(spark):
         assert [r.near for r in rows] == [edits_between(a, b) <= edits for a, b in pairs]
 
 
+def test_common_ends_do_not_change_the_distance(spark):
+    random.seed(12)
+    pairs = [("", ""), ("", "ab"), ("aaa", "aa"), ("same", "same"), ("xaby", "xabaaby")]
+    for _ in range(200):
+        a = "".join(random.choices("abé", k=random.randrange(40)))
+        pairs.append((a, edited(a, random.randrange(4))))
+    short = line_dedup.without_common_ends(spark.createDataFrame(pairs, "a string, b string"), "a", "b").collect()
+    for (a, b), r in zip(pairs, short, strict=True):
+        assert edits_between(r.a, r.b) == edits_between(a, b)
+        assert not (r.a and r.b) or (r.a[0] != r.b[0] and r.a[-1] != r.b[-1])
+
+
 def test_lines_within_two_edits_share_a_class(spark, odd_docs, no_docs):
     random.seed(13)
     lines = []
