@@ -2,11 +2,12 @@
 
 Each micro-batch is handed to ``foreachBatch`` with its batch id. Everything
 a batch writes goes to folders named by that id and is written with
-``overwrite``: outputs to ``out/<name>/batch=<id>`` and carried state to
-``state/<name>/batch=<id>``. A batch replayed after a failure rewrites the
-same folders from the same previous state, so results are exactly once, and
-Spark's own checkpoint records which batches are committed. The state a
-batch reads is the latest version below its id.
+``overwrite``: outputs to ``out/<name>/batch=<id>`` and carried state to one of
+two folders in turn, ``state/<name>/slot=<0 or 1>``. A batch replayed after a
+failure rewrites the same folders from the same previous state, so results are
+exactly once, and Spark's own checkpoint records which batches are committed.
+The state a batch reads is the latest version below its id, and older versions
+are written over, so a job that runs for ever keeps two.
 
 Rows are processed in ``seq`` order inside a batch by the same operators the
 table jobs use, seeded with the carried state. Streams with two inputs are
@@ -54,6 +55,9 @@ def _is_single_file(spark: SparkSession, path: str, name: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
 
 
+STATE_VERSIONS = 2  # the batch being written and the one it starts from
+
+
 class BatchStore:
     """Outputs and carried state of one stream job, versioned by batch id."""
 
@@ -85,39 +89,26 @@ class BatchStore:
         return self.output(name, schema, with_final).drop("batch")
 
     def save_state(self, name: str, batch_id: int, df: DataFrame) -> None:
-        """Save a state version; a marker row keeps even an empty version visible."""
+        """Save a state version over the one before the last; a marker row keeps even an empty one visible."""
         marker = self.spark.createDataFrame([(True,)], "_marker boolean")
         (df.withColumn("_marker", F.lit(False)).unionByName(marker, allowMissingColumns=True)
-         .write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch={batch_id}"))
+         .withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(self._slot(name, batch_id)))
 
     def state(self, name: str, batch_id: int | None, schema: str) -> DataFrame:
-        """The latest saved version of a state table below ``batch_id`` (all when None).
-
-        Every batch saves its state, so the version just below is read
-        directly; only when it is missing are the versions listed.
-        """
-        full = f"{schema}, _marker boolean"
-        if batch_id is not None and batch_id > 0:
-            try:
-                version = self.spark.read.schema(full).parquet(f"{self.root}/state/{name}/batch={batch_id - 1}")
-                if version.where(F.col("_marker")).limit(1).count():
-                    return version.where(~F.col("_marker")).drop("_marker")
-            except AnalysisException:
-                pass
-        versions = self._read(f"{self.root}/state/{name}", full, keep_batch=True)
+        """The latest saved version of a state table below ``batch_id`` (of all when None)."""
+        full = f"{schema}, _marker boolean, batch bigint"
+        versions = self._read(f"{self.root}/state/{name}", full).where("_marker")
         if batch_id is not None:
             versions = versions.where(F.col("batch") < batch_id)
         latest = versions.agg(F.max("batch")).first()[0]
         if latest is None:
             return self.spark.createDataFrame([], schema)
-        version = self.spark.read.schema(full).parquet(f"{self.root}/state/{name}/batch={latest}")
-        return version.where(~F.col("_marker")).drop("_marker")
+        version = self.spark.read.schema(full).parquet(self._slot(name, latest))
+        return version.where(~F.col("_marker")).drop("_marker", "batch")
 
-    def last_batch(self, name: str) -> int | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/state/{name}").agg(F.max("batch")).first()[0]
-        except AnalysisException:
-            return None
+    def _slot(self, name: str, batch_id: int) -> str:
+        return f"{self.root}/state/{name}/slot={batch_id % STATE_VERSIONS}"
 
     def _read(self, path: str, schema: str, keep_batch: bool = False) -> DataFrame:
         full = f"{schema}, batch bigint" if keep_batch else schema

@@ -19,6 +19,7 @@ import pytest
 from rillflow.plans import control, events, ingest, pairs, readings, words
 from rillflow.sources.feeds import FEED_SCHEMAS, feed_path
 from rillflow.streaming import jobs as S
+from rillflow.streaming.runner import BatchStore
 from tests.frames import assert_same_rows
 
 PIECES = 6
@@ -180,3 +181,16 @@ def test_interval_trigger_keeps_running_until_stopped(spark, small_dir, scratch_
     finally:
         query.stop()
     assert store.output_rows("valid", "seq bigint").distinct().count() == expected
+
+
+def test_state_keeps_two_versions_and_replays(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
+    assert store.state("sum", 0, "n long").count() == 0
+    for batch in (0, 1, 2, 3, 3, 4):  # batch 3 is replayed
+        before = store.state("sum", batch, "n long")
+        assert [r.n for r in before.collect()] == ([batch - 1] if batch else [])
+        store.save_state("sum", batch, spark.createDataFrame([(batch,)], "n long"))
+    assert [r.n for r in store.state("sum", None, "n long").collect()] == [4]
+    assert len(list((tmp_path / "state" / "sum").iterdir())) == 2
+    store.save_state("sum", 5, spark.createDataFrame([], "n long"))
+    assert store.state("sum", None, "n long").count() == 0
