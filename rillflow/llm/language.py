@@ -125,16 +125,24 @@ def fit_languages(spans: list[list[str]], labels: list[str], steps: int = 40, ra
     if k < 2:
         return model
 
+    # the n-grams of all words, word by word, and their order by n-gram: found once for all steps
     features, valid, firsts = gram_features(list(numbers))
     owner = np.repeat(np.arange(len(firsts)), np.diff([*firsts, features.shape[1]]))
-    gram_rows = np.concatenate([f[v] for f, v in zip(features, valid, strict=True)])
-    gram_words = np.concatenate([owner[v] for v in valid])
+    gram_words = np.repeat(owner, valid.sum(axis=0))
+    used, gram_rows = np.unique(features.T[valid.T], return_inverse=True)
+    word_starts = np.searchsorted(gram_words, np.arange(len(numbers)))
+    by_gram = np.argsort(gram_rows, kind="stable")
+    gram_starts = np.searchsorted(gram_rows[by_gram], np.arange(len(used)))
+    words_by_gram = gram_words[by_gram]
+    grams = np.zeros((len(used), k), "float32")
     in_lexicon = np.array([i for w, i in numbers.items() if w in lexicon], "int64")
     seen_moves = np.zeros((k, k))
     np.add.at(seen_moves, (truth[:, :-1], truth[:, 1:]), 1)
-    past = [np.full_like(w, 1e-6) for w in (model.grams, model.words, model.moves)]
+    past = [np.full_like(w, 1e-6) for w in (grams, model.words, model.moves)]
     for _ in range(steps):
-        scores = model.word_scores(list(numbers))[ids]
+        by_word = np.add.reduceat(grams.take(gram_rows, axis=0), word_starts, axis=0)
+        by_word[in_lexicon] += model.words
+        scores = np.exp(by_word - by_word.max(axis=1, keepdims=True)).take(ids, axis=0)
         moves = np.exp(model.moves)
         forward, back = np.empty_like(scores), np.ones_like(scores)
         forward[:, 0] = scores[:, 0] / scores[:, 0].sum(axis=1, keepdims=True)
@@ -147,15 +155,16 @@ def fit_languages(spans: list[list[str]], labels: list[str], steps: int = 40, ra
         joint = forward * back
         missed = -joint / joint.sum(axis=2, keepdims=True)
         missed[np.arange(sequences)[:, None], np.arange(length), truth] += 1
-        pairs = forward[:, :-1, :, None] * moves * (scores * back)[:, 1:, None, :]
-        expected = (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
+        left, right = forward[:, :-1].reshape(-1, k), (scores * back)[:, 1:].reshape(-1, k)
+        expected = moves * ((left / ((left @ moves) * right).sum(axis=1, keepdims=True)).T @ right)
         by_word = np.stack([np.bincount(ids.ravel(), missed[:, :, j].ravel(), len(numbers)) for j in range(k)], 1)
-        slopes = [np.stack([np.bincount(gram_rows, by_word[gram_words, j], 1 << GRAM_BITS) for j in range(k)], 1),
+        slopes = [np.add.reduceat(by_word.take(words_by_gram, axis=0), gram_starts, axis=0),
                   by_word[in_lexicon], seen_moves - expected]
-        for weights, slope, squares in zip((model.grams, model.words, model.moves), slopes, past, strict=True):
+        for weights, slope, squares in zip((grams, model.words, model.moves), slopes, past, strict=True):
             slope = slope / len(words) - penalty * weights / 100
             squares += slope ** 2
             weights += rate * slope / np.sqrt(squares)
+    model.grams[used] = grams
     return model
 
 
