@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -55,7 +57,7 @@ class LanguageModel:
         features, valid, firsts = gram_features(words)
         total = np.zeros((features.shape[1], len(self.languages)), "float32")
         for f, v in zip(features, valid, strict=True):
-            total += self.grams[f] * v[:, None]
+            total += self.grams.take(f, axis=0) * v[:, None]
         scores = np.add.reduceat(total, firsts, axis=0)
         known = np.array([self.lexicon.get(w, -1) for w in words])
         scores[known >= 0] += self.words[known[known >= 0]]
@@ -67,36 +69,40 @@ class LanguageModel:
         Texts advance together, one word at a time, the longest first; a text
         leaves when its words end.
         """
-        lengths = np.array([len(t) for t in texts])
-        order = np.argsort(-lengths, kind="stable")
-        numbers: dict[str, int] = {}
-        ids = np.fromiter((numbers.setdefault(w, len(numbers)) for i in order for w in texts[i]), "int32")
+        lengths = np.array([len(t) for t in texts], "int64")
         k = len(self.languages)
         shares = np.zeros((len(texts), k))
-        if not len(ids) or not k:
+        if not lengths.sum() or not k:
             return shares
-        scores = self.word_scores(list(numbers))
+        order = np.argsort(-lengths, kind="stable")
         ordered = lengths[order]
-        starts = np.cumsum(ordered) - ordered
+        numbers: defaultdict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts[i] for i in order)), "int32")
+        # the first words of all texts, then the second ones, and so on: a step works on neighbours in memory
         running = np.searchsorted(-ordered, -np.arange(ordered[0]), side="left")  # texts longer than t
+        ends = np.cumsum(running)
+        nth = np.arange(len(ids)) - np.repeat(np.cumsum(ordered) - ordered, ordered)
+        by_step = np.empty_like(ids)
+        by_step[(ends - running)[nth] + np.repeat(np.arange(len(texts)), ordered)] = ids
+        scores = np.ascontiguousarray(self.word_scores(list(numbers)).T).take(by_step, axis=1)
+
         moves = np.exp(self.moves).astype("float32")
-        forward = np.empty((len(ids), k), "float32")
-        state = np.full((len(texts), k), 1 / k, "float32")
-        for t, n in enumerate(running):
-            at = starts[:n] + t
-            state = (state[:n] if t == 0 else state[:n] @ moves) * scores[ids[at]]
-            state /= state.sum(axis=1, keepdims=True)
-            forward[at] = state
-        back = np.ones((len(texts), k), "float32")
-        sums = np.zeros((len(texts), k))
-        for t in range(len(running) - 1, -1, -1):
-            n = running[t]
-            at = starts[:n] + t
-            joint = forward[at] * back[:n]
-            sums[:n] += joint / joint.sum(axis=1, keepdims=True)
-            new = (back[:n] * scores[ids[at]]) @ moves.T
-            back[:n] = new / new.sum(axis=1, keepdims=True)
-        shares[order] = sums / np.maximum(ordered, 1)[:, None]
+        into = np.ascontiguousarray(moves.T)
+        forward = np.empty_like(scores)
+        state = np.full((k, len(texts)), 1 / k, "float32")
+        for t, (n, end) in enumerate(zip(running, ends, strict=True)):
+            state = (into @ state[:, :n] if t else state[:, :n]) * scores[:, end - n:end]
+            state /= state.sum(axis=0)
+            forward[:, end - n:end] = state
+        back = np.ones((k, len(texts)), "float32")
+        sums = np.zeros((k, len(texts)))
+        for n, end in zip(running[::-1], ends[::-1], strict=True):
+            joint = forward[:, end - n:end] * back[:, :n]
+            sums[:, :n] += joint / joint.sum(axis=0)
+            new = moves @ (back[:, :n] * scores[:, end - n:end])
+            back[:, :n] = new / new.sum(axis=0)
+        shares[order] = (sums / np.maximum(ordered, 1)).T
         return shares
 
 
