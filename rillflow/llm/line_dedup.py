@@ -1,7 +1,9 @@
-"""Near-equal lines, by a join on segments and a banded bit-parallel edit distance."""
+"""Near-equal lines, by a join on segments and on runs of words, and a bounded edit distance."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ from rillflow.llm.components import connected
 
 EDITS = 2
 LEAST_CHARS = 32
+# one edit for so many characters
+CHARS_PER_EDIT = 10
+RUN_WORDS = 4
+# A word ends where a letter or digit follows another sign; scripts without spaces are cut after each character.
+WORD_CUTS = (r"(?<=[^\p{L}\p{N}\p{M}])(?=[\p{L}\p{N}])"
+             r"|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])")
 
 
 def segment_probes(lines: DataFrame, edits: int, least: int) -> DataFrame:
@@ -36,45 +44,31 @@ def segment_probes(lines: DataFrame, edits: int, least: int) -> DataFrame:
                     ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own")))
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two strings are within ``edits`` insertions, deletions and replacements.
+def run_probes(lines: DataFrame) -> DataFrame:
+    """Runs of words that near-equal lines share, by length: ``id, key, own``.
 
-    For each number of errors, a bit set holds the diagonals of the edit matrix
-    that can be reached after each character of ``b``; only ``2 * edits + 1`` diagonals
-    matter. All sets sit in one long, and a character of ``b`` updates them by
-    shifts, the fewest errors first.
+    Of every few neighbouring runs of ``RUN_WORDS`` words, the one with the least hash is
+    taken, so lines that share a longer passage share a run wherever it stands. Two lines that
+    differ in at most a tenth of their words always do. Lengths are in bands; a
+    longer partner is in the same band or the next, and the line's own is marked as ``own``.
     """
-    width = 2 * edits + 1
-    band = (1 << width) - 1
-    n, m = F.length(a), F.length(b)
-    chars = F.split(a, "")
-    # each character of b, beside those of a on the diagonals around it
-    around = [F.concat(F.array_repeat(F.lit(None).cast("string"), edits - d), chars) if d < edits
-              else F.slice(chars, d - edits + 1, F.greatest(n, F.lit(1))) for d in range(width)]
-    steps = F.slice(F.arrays_zip(F.split(b, "").alias("b"), *(c.alias(f"a{d}") for d, c in enumerate(around))), 1, m)
-
-    def reach(state: Column, errors: int) -> Column:
-        return F.shiftright(state, errors * width).bitwiseAND(F.lit(band))
-
-    def advance(state: Column, step: Column) -> Column:
-        same = F.lit(0)
-        for d in range(width):
-            same = same.bitwiseOR(F.when(step[f"a{d}"] == step["b"], F.lit(1 << d)).otherwise(F.lit(0)))
-        packed = same.cast("long").bitwiseAND(reach(state, 0))
-        for errors in range(1, edits + 1):
-            before = reach(state, errors - 1)
-            now = (reach(state, errors).bitwiseAND(same)          # equal characters
-                   .bitwiseOR(before)                               # a replaced character
-                   .bitwiseOR(F.shiftright(before, 1))              # one only in b
-                   .bitwiseOR(F.shiftleft(reach(packed, errors - 1), 1)))  # one only in a
-            packed = packed.bitwiseOR(F.shiftleft(now.bitwiseAND(F.lit(band)), errors * width))
-        return packed
-
-    start = sum(((1 << (e + 1)) - 1 << edits) << e * width for e in range(edits + 1))
-    n, m = F.length(a), F.length(b)
-    end = F.aggregate(steps, F.lit(start).cast("long"), advance)
-    diagonal = F.call_function("shiftright", reach(end, edits), n - m + edits)
-    return (F.abs(n - m) <= edits) & (diagonal.bitwiseAND(F.lit(1)) == 1)
+    words = lines.select("id", "chars", F.split("line", WORD_CUTS).alias("words")).where(F.size("words") >= RUN_WORDS)
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - RUN_WORDS + 1),
+                       lambda at: F.xxhash64(F.slice("words", at, RUN_WORDS)))
+    near = F.least(F.floor(F.size("words") / 10).cast("int") + 1, F.lit(5))
+    taken = F.transform(F.sequence(F.lit(1), F.greatest(F.size("runs") - F.col("near") + 1, F.lit(1))),
+                        lambda at: F.array_min(F.slice("runs", at, F.col("near"))))
+    band = F.floor(F.log("chars") / math.log(1 + 1.001 / CHARS_PER_EDIT))
+    return (words.select("id", band.alias("band"), near.alias("near"), runs.alias("runs"))
+            .select("id", "band", F.explode(F.array_distinct(taken)).alias("run"))
+            .select("id", "band", "run", F.explode(F.array(F.lit(0), F.lit(1))).alias("longer"))
+            .select("id", F.xxhash64("run", F.col("band") + F.col("longer")).alias("key"),
+                    (F.col("longer") == 0).alias("own")))
+
+
+def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
+    """Whether two strings are within ``edits`` insertions, deletions and replacements."""
+    return F.call_function("levenshtein", a, b, F.lit(edits).cast("int")) >= 0
 
 
 def common_start(a: Column, b: Column, most_bits: int = 21) -> Column:
@@ -97,7 +91,7 @@ def without_common_ends(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.drop("shared")
 
 
-def most_pieces_kept(a: Column, b: Column, edits: int, pieces: int = 16) -> Column:
+def most_pieces_kept(a: Column, b: Column, edits: Column | int, pieces: int = 16) -> Column:
     """A quick test that every pair within ``edits`` edits passes.
 
     Cut ``a`` into ``pieces`` parts: an edit spoils at most one, so all but ``edits`` of them
@@ -112,8 +106,10 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every line of every document, and which line of each class is the first.
 
-    Lines of at least ``least_chars`` characters link if they are within ``edits`` edits;
-    shorter lines, where that many edits make another word, link only if equal.
+    Lines of at least ``least_chars`` characters link if they are within ``edits`` edits, or
+    within one edit for every ten characters of the shorter line. The latter are found if the lines
+    differ in at most a tenth of their words, or else share eight words in a row.
+    Shorter lines, where that many edits make another word, link only if equal.
     A class joins all lines linked directly or through others.
 
     Returns ``doc_id, line_no, class_id, links, kept``: lines count from 0, ``class_id`` is the same
@@ -129,7 +125,8 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     places = checkpointed(lines.select("doc_id", "row", "line_no", "id"))
 
     long_lines = lines.select("id", "line", F.length("line").alias("chars")).where(F.col("chars") >= least_chars)
-    probes = segment_probes(long_lines, edits, least_chars)
+    probes = segment_probes(long_lines, edits, least_chars).union(
+        run_probes(long_lines.where(F.col("chars") >= (edits + 1) * CHARS_PER_EDIT)))
     # few probes meet another line: find their keys by sums alone, then join only those
     shared = (probes.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("own").alias("own"))
               .where("own and least <> most").select("key"))
@@ -140,12 +137,16 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     texts = checkpointed(semi_join(lines.select("id", "line"), asked, "id").groupBy("id")
                          .agg(F.first("line").alias("line")))
+    shorter = F.least(F.length("line_a"), F.length("line_b"))
+    allowed = F.greatest(F.lit(edits), F.floor(shorter / CHARS_PER_EDIT).cast("int"))
     likely = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
               .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-              .where(most_pieces_kept(F.col("line_a"), F.col("line_b"), edits)))
+              .withColumn("allowed", allowed)
+              .where(F.abs(F.length("line_a") - F.length("line_b")) <= F.col("allowed"))
+              .where(most_pieces_kept(F.col("line_a"), F.col("line_b"), F.col("allowed"))))
     # stored, or the filter would be moved below and cut the ends again for each use of a line
     cut = checkpointed(without_common_ends(likely, "line_a", "line_b"))
-    links = checkpointed(cut.where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
+    links = checkpointed(cut.where(within_edits(F.col("line_a"), F.col("line_b"), F.col("allowed"))).select("a", "b"))
 
     degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links")))
     linked = connected(links).join(degree, F.col("node") == F.col("id")).select("id", "component", "links")

@@ -166,6 +166,24 @@ def test_lines_within_two_edits_share_a_class(spark, odd_docs, no_docs):
     assert line_dedup.near_equal_lines(no_docs).count() == 0
 
 
+def test_long_lines_with_other_words_share_a_class(spark):
+    random.seed(14)
+    words = ["".join(random.choices("abcdefgh", k=random.randrange(2, 8))) for _ in range(400)]
+    lines = []
+    for size in (12, 25, 60, 300):
+        line = random.choices(words, k=size)
+        changed, longer = line.copy(), line.copy()
+        for at in range(5, size, 14):
+            changed[at] = "other"
+            longer.insert(at, "more")
+        lines += [" ".join(x) for x in (line, changed, longer, random.choices(words, k=size))]
+    rows = line_dedup.near_equal_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    classes = {r.line_no: r.class_id for r in rows}
+    for at in range(0, len(lines), 4):
+        assert edits_between(lines[at], lines[at + 1]) > 2
+        assert classes[at] == classes[at + 1] == classes[at + 2] != classes[at + 3]
+
+
 @pytest.mark.parametrize(("per_range", "samples"), [(250_000, 64), (50, 1)])
 def test_shards_hold_nearly_equal_bytes(spark, per_range, samples):
     random.seed(17)
