@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from rillflow.llm.common import checkpointed, join_spread, semi_join, text_or_em
 from rillflow.llm.components import connected
 
 EDITS = 2
-LEAST_CHARS = 32
+LEAST_CHARS = 20
 # one edit for so many characters
 CHARS_PER_EDIT = 10
 RUN_WORDS = 4
@@ -21,7 +19,7 @@ WORD_CUTS = (r"(?<=[^\p{L}\p{N}\p{M}])(?=[\p{L}\p{N}])"
 
 
 def segment_probes(lines: DataFrame, edits: int, least: int) -> DataFrame:
-    """The substrings of each line that a line within ``edits`` edits may hold as a segment: ``id, key, own``.
+    """The substrings of each line that a line within ``edits`` edits may hold as a segment: ``id, chars, key, own``.
 
     A line is cut into ``edits + 1`` segments of nearly equal length. One of them
     survives ``edits`` edits unchanged, close to its old place. For each length
@@ -40,17 +38,17 @@ def segment_probes(lines: DataFrame, edits: int, least: int) -> DataFrame:
     start = base * part + F.greatest(longer - (parts - part), F.lit(0))
     size = base + (parts - part <= longer).cast("int")
     return (lines.select("id", "line", "chars", F.inline(F.array(*probes))).where(other >= least)
-            .select("id", F.xxhash64(part, other, F.substring("line", start + F.col("shift") + 1, size)).alias("key"),
+            .select("id", "chars",
+                    F.xxhash64(part, other, F.substring("line", start + F.col("shift") + 1, size)).alias("key"),
                     ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own")))
 
 
 def run_probes(lines: DataFrame) -> DataFrame:
-    """Runs of words that near-equal lines share, by length: ``id, key, own``.
+    """Runs of words that near-equal lines share: ``id, chars, key, own``.
 
     Of every few neighbouring runs of ``RUN_WORDS`` words, the one with the least hash is
     taken, so lines that share a longer passage share a run wherever it stands. Two lines that
-    differ in at most a tenth of their words always do. Lengths are in bands; a
-    longer partner is in the same band or the next, and the line's own is marked as ``own``.
+    differ in at most a tenth of their words always do.
     """
     words = lines.select("id", "chars", F.split("line", WORD_CUTS).alias("words")).where(F.size("words") >= RUN_WORDS)
     runs = F.transform(F.sequence(F.lit(1), F.size("words") - RUN_WORDS + 1),
@@ -58,12 +56,8 @@ def run_probes(lines: DataFrame) -> DataFrame:
     near = F.least(F.floor(F.size("words") / 10).cast("int") + 1, F.lit(5))
     taken = F.transform(F.sequence(F.lit(1), F.greatest(F.size("runs") - F.col("near") + 1, F.lit(1))),
                         lambda at: F.array_min(F.slice("runs", at, F.col("near"))))
-    band = F.floor(F.log("chars") / math.log(1 + 1.001 / CHARS_PER_EDIT))
-    return (words.select("id", band.alias("band"), near.alias("near"), runs.alias("runs"))
-            .select("id", "band", F.explode(F.array_distinct(taken)).alias("run"))
-            .select("id", "band", "run", F.explode(F.array(F.lit(0), F.lit(1))).alias("longer"))
-            .select("id", F.xxhash64("run", F.col("band") + F.col("longer")).alias("key"),
-                    (F.col("longer") == 0).alias("own")))
+    return (words.select("id", "chars", near.alias("near"), runs.alias("runs"))
+            .select("id", "chars", F.explode(F.array_distinct(taken)).alias("key"), F.lit(True).alias("own")))
 
 
 def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
@@ -109,7 +103,8 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     Lines of at least ``least_chars`` characters link if they are within ``edits`` edits, or
     within one edit for every ten characters of the shorter line. The latter are found if the lines
     differ in at most a tenth of their words, or else share eight words in a row.
-    Shorter lines, where that many edits make another word, link only if equal.
+    Shorter lines link within one edit from ten characters on; below that, where an edit
+    makes another word, only if equal. The shorter line of a pair decides.
     A class joins all lines linked directly or through others.
 
     Returns ``doc_id, line_no, class_id, links, kept``: lines count from 0, ``class_id`` is the same
@@ -124,21 +119,29 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     lines = lines.withColumn("id", F.xxhash64("line"))
     places = checkpointed(lines.select("doc_id", "row", "line_no", "id"))
 
-    long_lines = lines.select("id", "line", F.length("line").alias("chars")).where(F.col("chars") >= least_chars)
-    probes = segment_probes(long_lines, edits, least_chars).union(
-        run_probes(long_lines.where(F.col("chars") >= (edits + 1) * CHARS_PER_EDIT)))
+    sized = lines.select("id", "line", F.length("line").alias("chars"))
+    probes = (segment_probes(sized.where(F.col("chars") >= least_chars), edits, least_chars)
+              .union(run_probes(sized.where(F.col("chars") >= (edits + 1) * CHARS_PER_EDIT))))
+    if least_chars > CHARS_PER_EDIT:
+        # up to the first length with more edits, as a short line may be a copy of one
+        short = sized.where(F.col("chars").between(CHARS_PER_EDIT, least_chars))
+        probes = probes.union(segment_probes(short, 1, CHARS_PER_EDIT))
     # few probes meet another line: find their keys by sums alone, then join only those
     shared = (probes.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("own").alias("own"))
               .where("own and least <> most").select("key"))
     met = checkpointed(semi_join(probes, shared, "key").distinct())
+    one = met.where("own").select("key", F.col("id").alias("a"), F.col("chars").alias("chars_a"))
+    other = met.select("key", F.col("id").alias("b"), F.col("chars").alias("chars_b"), F.col("own").alias("own_b"))
+    near_size = F.abs(F.col("chars_a") - F.col("chars_b")) <= F.greatest(
+        F.lit(edits), F.floor(F.least("chars_a", "chars_b") / CHARS_PER_EDIT))
     pairs = checkpointed(
-        met.where("own").select("key", F.col("id").alias("a")).join(met.select("key", F.col("id").alias("b")), "key")
-        .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        one.join(other, "key").where(near_size & F.expr("a < b or (a > b and not own_b)"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     texts = checkpointed(semi_join(lines.select("id", "line"), asked, "id").groupBy("id")
                          .agg(F.first("line").alias("line")))
     shorter = F.least(F.length("line_a"), F.length("line_b"))
-    allowed = F.greatest(F.lit(edits), F.floor(shorter / CHARS_PER_EDIT).cast("int"))
+    allowed = F.greatest(F.when(shorter >= least_chars, F.lit(edits)), F.floor(shorter / CHARS_PER_EDIT).cast("int"))
     likely = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
               .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
               .withColumn("allowed", allowed)

@@ -103,5 +103,5 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_equal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes of lines that are equal or, from 32 characters on, differ in two characters or a tenth of them."""
+    """Classes of lines that are equal or differ in at most a tenth of their characters."""
     return line_dedup.near_equal_lines(read_table(spark, data_dir, "documents"))

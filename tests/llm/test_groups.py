@@ -184,6 +184,16 @@ def test_long_lines_with_other_words_share_a_class(spark):
         assert classes[at] == classes[at + 1] == classes[at + 2] != classes[at + 3]
 
 
+def test_short_lines_link_within_one_edit(spark):
+    pairs = [("Are is anwh reenen.", "Are, is anwh reenen."), ("ten signs.", "ten sign."), ("some words", "some words!"),
+             ("one more than that", "one morre than that"), ("a line of twenty-two..", "a lime of twenty-two.")]
+    text = "\n".join(line for pair in pairs for line in pair)
+    rows = line_dedup.near_equal_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    classes = {r.line_no: r.class_id for r in rows}
+    assert [classes[2 * n] == classes[2 * n + 1] for n in range(len(pairs))] == [True, False, True, True, True]
+    assert len(set(classes.values())) == 6
+
+
 @pytest.mark.parametrize(("per_range", "samples"), [(250_000, 64), (50, 1)])
 def test_shards_hold_nearly_equal_bytes(spark, per_range, samples):
     random.seed(17)
