@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -14,16 +15,30 @@ from rillflow.llm.common import text_or_empty
 
 # The vocabulary's own split of a text into words, numbers, signs and white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The split gives up on about a million white-space characters in a row, so longer runs than this are cut out
+# before. A run's last character belongs to what follows, if anything does.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 END_ID = 0
 TEXTS_AT_ONCE = 500
 
 
 @lru_cache(maxsize=2)
-def load_encoding(ranks: bytes):
+def load_encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+
+
+def token_ids(text: str, ranks: bytes) -> list[int]:
+    """The ids of a text, however long its runs of white space are."""
+    encoding, ids, start = load_encoding(ranks), [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start:run.start()])
+        ids += load_encoding(ranks, r"\s+").encode_ordinary(text[run.start():end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:])
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048,
@@ -42,13 +57,12 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048,
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches):
-        encoding = load_encoding(ranks.value)
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
                 out: dict[str, list] = {"at": [], "piece": [], "start": [], "length": [], "ids": []}
                 for i, text in enumerate(batch.column("text").to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text), END_ID], "<u4")
+                    ids = np.array([*token_ids(text, ranks.value), END_ID], "<u4")
                     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                     start = 0
                     for piece, end in enumerate(ends if len(ids) > capacity else [len(ids)]):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rillflow.llm import language, packing, personal, quality, subwords
 from rillflow.llm.neighbours import nearest_neighbours
-from rillflow.llm.tokens import token_pieces
+from rillflow.llm.tokens import token_ids, token_pieces
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_vocabulary = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -41,6 +41,16 @@ def test_packed_pieces_restore_every_document(odd_docs, odd_texts, no_docs):
     assert packing.pack_documents(no_docs, ranks).count() == 0
 
 
+@needs_vocabulary
+@pytest.mark.parametrize("text", ["a" + " " * 1_100_000 + "b  c", "\n" * 1_100_000, " " * 100_000 + ".\u3000\x1c x"])
+def test_long_white_space_is_encoded(text):
+    from tokenizers import Tokenizer
+
+    with open(f"{TOKENIZERS}/byte_bpe_50k.tiktoken", "rb") as f:
+        found = token_ids(text, f.read())
+    assert found == Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+
+
 def test_nonnegative_fit_finds_an_exact_solution():
     random = np.random.default_rng(1)
     a, x = random.random((12, 40)), np.zeros(40)
