@@ -32,25 +32,31 @@ def usable_time(ts_ms: Column) -> Column:
     return ts_ms.isNotNull() & ts_ms.between(-MOST_TIME_MS, MOST_TIME_MS)
 
 
-def reading_outcome(df: DataFrame) -> Column:
-    """First rejection reason of an epoch-millisecond reading, or null if valid."""
+def reading_outcome(df: DataFrame, for_timestamp: bool = False) -> Column:
+    """First rejection reason of an epoch-millisecond reading, or null if valid.
+
+    A time that may not fit a timestamp is a reason (bad_time) only ``for_timestamp``.
+    """
     return (F.when(F.col("sensor_id").isNull(), "null_key")
             .when(F.col("ts_ms").isNull(), "null_time")
-            .when(~usable_time(F.col("ts_ms")), "bad_time")
+            .when(F.lit(for_timestamp) & ~usable_time(F.col("ts_ms")), "bad_time")
             .when(F.col("temperature").isNull(), "null_value")
             .when(F.isnan("temperature"), "nan_value"))
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
-    """Readings with a key, a time and a numeric temperature, once per seq."""
+    """Readings with a key, a time and a numeric temperature, once per seq.
+
+    Any time counts, also one that fits no timestamp: jobs on these rows use the number.
+    """
     return dedupe_arrivals(readings.where(
-        F.col("sensor_id").isNotNull() & usable_time(F.col("ts_ms"))
+        F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull()
         & valid_temperature(F.col("temperature"))))
 
 
 def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean readings (with a UTC ``ts``) and rejects (raw columns plus ``reason``)."""
-    tagged = dedupe_arrivals(readings).withColumn("reason", reading_outcome(readings))
+    tagged = dedupe_arrivals(readings).withColumn("reason", reading_outcome(readings, for_timestamp=True))
     clean = tagged.where(F.col("reason").isNull()).select(
         "seq", "sensor_id", F.timestamp_millis("ts_ms").alias("ts"), "temperature", "arrival_ts")
     rejects = tagged.where(F.col("reason").isNotNull()).select(

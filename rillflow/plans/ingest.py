@@ -30,11 +30,11 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status=rejected`` the rejects with their reason. A rerun replaces both.
     """
     raw = V.dedupe_arrivals(read_feed(spark, data_dir, "readings"))
+    reason = V.reading_outcome(raw, for_timestamp=True)
     tagged = raw.select(
         "seq", "sensor_id", "ts_ms",
         F.when(V.usable_time(F.col("ts_ms")), F.timestamp_millis("ts_ms")).alias("ts"), "temperature", "arrival_ts",
-        V.reading_outcome(raw).alias("reason"),
-        F.when(V.reading_outcome(raw).isNull(), "clean").otherwise("rejected").alias("status"),
+        reason.alias("reason"), F.when(reason.isNull(), "clean").otherwise("rejected").alias("status"),
         *event_partitions(F.when(V.usable_time(F.col("ts_ms")), F.col("ts_ms"))))
     out = output_dir(spark, "ingest_readings", data_dir)
     parts = ["status", "event_date", "event_hour"]

@@ -287,7 +287,10 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     whole milliseconds. It shows how large a watermark delay must be to keep
     late readings; all counts are partial aggregates before the shuffle.
     """
-    delay_us = F.unix_micros("arrival_ts") - F.col("ts_ms") * 1000
+    # a time whose delay does not fit 64 bits counts as the longest delay on its side
+    delay_us = F.coalesce(F.try_subtract(F.unix_micros("arrival_ts"), F.try_multiply("ts_ms", F.lit(1000))),
+                          F.when(F.col("arrival_ts").isNotNull(),
+                                 F.when(F.col("ts_ms") > 0, F.lit(-(1 << 63))).otherwise(F.lit((1 << 63) - 1))))
     rows = readings(spark, data_dir).select(
         "sensor_id", F.when(F.col("ts_ms") != 0, delay_us).alias("d"), (F.col("ts_ms") == 0).alias("reset"))
     return (rows.groupBy("sensor_id")

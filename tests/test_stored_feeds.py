@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,21 @@ def test_rejects_are_stored_with_their_reasons(spark, scratch_dir):
     assert ingest.ingest_smoke_levels(spark, folder).count() == 0
 
 
+def test_readings_with_times_beyond_a_timestamp_count(spark, scratch_dir):
+    nanoseconds = HOUR * 1_000_000
+    rows = [(1, "a", HOUR, 1.0, datetime(2026, 3, 2, 6)), (2, "a", nanoseconds, 5.0, datetime(2026, 3, 2, 6)),
+            (3, "a", HOUR, 3.0, datetime(2026, 3, 2, 6))]
+    folder = stored(spark, scratch_dir, readings=rows)
+    for job in (readings.running_max_all_sensors, jobs.stream_running_max):
+        assert {r.seq: r.max_temperature for r in job(spark, folder).collect()} == {1: 1.0, 2: 5.0, 3: 5.0}
+    assert [tuple(r) for r in ingest.reading_reject_counts(spark, folder).collect()] == [("valid", 3, 3, 0)]
+    assert readings.sensor_latest_state_upsert(spark, folder).first().readings == 3
+    for job in (readings.threshold_side_outputs, readings.sensor_window_summary, readings.route_counts_per_window,
+                readings.arrival_delay_profile, readings.approx_distinct_sensors_per_window,
+                readings.approx_window_median_temperature, readings.sensor_gap_report):
+        assert job(spark, folder).collect(), job.__name__
+
+
 def test_event_times_at_the_limit_stop_no_job(spark, scratch_dir):
     last = (1 << 63) // 1000 - 1
     lines = [(1, "feed_1", f"k {last}", None), (2, "feed_1", f"k -{last}", None), (3, "feed_1", "k 5", None)]
