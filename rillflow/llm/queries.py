@@ -17,6 +17,7 @@ from rillflow.llm.personal import BASE_KINDS, KINDS, personal_spans
 from rillflow.llm.quality import quality_score, train_quality
 from rillflow.llm.sharding import assign_shards
 from rillflow.llm.simhash import near_copies
+from rillflow.llm.substring_dedup import remove_repeats
 from rillflow.llm.subwords import encode_texts
 from rillflow.llm.tokens import token_pieces
 
@@ -105,3 +106,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_equal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of lines that are equal or differ in at most a tenth of their characters."""
     return line_dedup.near_equal_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 13 words or more that an earlier one holds."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"), 13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
