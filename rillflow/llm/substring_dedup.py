@@ -15,7 +15,7 @@ from rillflow.llm.words import Words, by_size, mix, read_words, window_keys
 
 WINDOW = 13
 MINIMISER = 2  # words
-BLOCK = 4_000_000  # characters that a task looks at together
+BLOCK = 2_000_000  # characters that a task looks at together
 LONGEST = 4096  # windows in one packed string
 NO_ID = -(1 << 63)
 STRETCH = "minimiser long, doc_id long, print long, start long, windows long, words string"
@@ -101,15 +101,16 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.concat_tables(tables)
 
     def pack(batches):
+        packing = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
         for docs in by_size(batches, "text", BLOCK):
             table = cut(docs)
             place = table["minimiser"].fill_null(0).to_numpy().view("u8") % np.uint64(places)
             order = np.argsort(place, kind="stable")
             table, (filled, first) = table.take(order), np.unique(place[order], return_index=True)
-            packed = []
-            for begin, end in zip(first, [*first[1:], len(order)], strict=True):
+            packed, edges = [], np.append(first, len(order))
+            for begin, end in zip(edges[:-1], edges[1:], strict=True):
                 sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, kinds, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                with pa.ipc.new_stream(sink, kinds, options=packing) as out:
                     out.write_table(table.slice(begin, end - begin).combine_chunks())
                 packed.append(sink.getvalue().to_pybytes())
             yield pd.DataFrame({"place": filled.astype("int32"), "packed": packed})
