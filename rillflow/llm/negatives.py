@@ -110,7 +110,7 @@ def mine_negatives(vectors: DataFrame, asked: Column, positives: int = 5, negati
     trees, parts = -(-sizes["asked"] // ANCHORS_PER_TREE) or 1, -(-sizes["rows"] // ROWS_PER_PART)
     usable = (usable.where(F.size("vector") == sizes["d"]).groupBy("vec_id")
               .agg(F.min(F.struct("label", "vector", "asked")).alias("row")).select("vec_id", "row.*"))
-    tree = F.pmod(F.xxhash64("vec_id"), F.lit(trees))
+    tree = F.pmod(F.xxhash64("vec_id"), F.lit(trees)).cast("int")  # both sides of a cogroup need keys of one type
     every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     every_tree = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
     held = usable.select("vec_id", "label", "vector", every_tree.alias("tree"),

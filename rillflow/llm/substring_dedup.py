@@ -15,7 +15,7 @@ from rillflow.llm.words import Words, by_size, mix, read_words, window_keys
 
 WINDOW = 13
 MINIMISER = 2  # words
-BLOCK = 2_000_000  # characters that a task looks at together
+BLOCK = 3_000_000  # characters that a task looks at together
 LONGEST = 4096  # windows in one packed string
 NO_ID = -(1 << 63)
 STRETCH = "minimiser long, doc_id long, print long, start long, windows long, words string"
@@ -101,7 +101,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.concat_tables(tables)
 
     def pack(batches):
-        packing = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+        packing = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
         for docs in by_size(batches, "text", BLOCK):
             table = cut(docs)
             place = table["minimiser"].fill_null(0).to_numpy().view("u8") % np.uint64(places)

@@ -16,6 +16,14 @@ from rillflow.llm.substring_dedup import remove_repeats
 from rillflow.llm.words import read_words
 
 
+@pytest.fixture(autouse=True)
+def separate_partitions(spark):
+    """Small tables stay in several partitions, so rows that belong together must be brought together."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def passages(seed: int, count: int = 120) -> list[tuple[int | None, str]]:
     """Texts made up for the tests that share passages of 5 to 40 words, some of them within one text."""
     r = random.Random(seed)
