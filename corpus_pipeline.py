@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the
 folder of the input tables. All but the last return documents in the columns
-they came in. Rows are only removed by the rule that a stage names.
+they came in. Rows are only removed by the rule that a stage names. Documents
+must come straight from Parquet files, as ``run`` passes them on.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import read_table
+from rillflow.llm.common import read_table, stored_row
 from rillflow.llm.exact_dedup import drop_copies
 from rillflow.llm.packing import pack_documents
 from rillflow.llm.personal import masked_text
@@ -33,12 +34,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of identical texts, the one with the largest id."""
-    return drop_copies(docs, keep="largest")
+    return drop_copies(docs, keep="largest", row=stored_row())
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose fingerprints are within 2 bits, the one with the smallest id."""
-    return drop_near_copies(docs, words=3, threshold=2)
+    return drop_near_copies(docs, words=3, threshold=2, row=stored_row())
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of 2,048."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), 2048, row=stored_row())
 
 
 STAGES = [

@@ -30,6 +30,21 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def stored_row() -> Column:
+    """Names a row of a table that was just read from Parquet files, the same in every scan.
+
+    Numbers given out while scanning depend on how Spark splits the files, which changes with the cluster.
+    """
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+
+
+def with_row(docs: DataFrame, name: str, row: Column | None) -> DataFrame:
+    """``docs`` with a column that tells rows apart in every scan; without ``row``, a numbered copy is stored."""
+    if row is not None:
+        return docs.withColumn(name, row)
+    return checkpointed(docs.withColumn(name, F.monotonically_increasing_id()))
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import checkpointed, free_name, text_or_empty
+from rillflow.llm.common import checkpointed, free_name, text_or_empty, with_row
 
 FAN_IN = 8
 
@@ -65,13 +65,14 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                keep: str = "smallest") -> DataFrame:
+                keep: str = "smallest", row: Column | None = None) -> DataFrame:
     """``docs`` with one row of each group of equal texts, in its own columns.
 
-    ``docs`` should be a stored table: its rows are numbered in two scans.
+    The rows are scanned twice. ``row`` names them alike in both scans, such as ``common.stored_row()`` for a
+    table just read from files; without it, a numbered copy of ``docs`` is stored first.
     """
-    row = free_name(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    dropped = (mark_copies(numbered, id_col, text_col, keep, row)
-               .where(~F.col("kept")).select(F.col("row").alias(row)))
-    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
+    name = free_name(docs, "row")
+    numbered = with_row(docs, name, row)
+    dropped = (mark_copies(numbered, id_col, text_col, keep, name)
+               .where(~F.col("kept")).select(F.col("row").alias(name)))
+    return numbered.join(dropped, name, "left_anti").select(*docs.columns)

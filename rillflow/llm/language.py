@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import chain
@@ -18,7 +17,6 @@ GRAM_BITS = 18
 GRAMS = (2, 3, 4, 5)
 HASH_FACTOR = 0x9E3779B1  # the golden ratio in 32 bits
 EDGE = b"\x01"  # stands before and after a word, so that its n-grams include its affixes
-LETTER = re.compile(r"[^\W\d_]")
 SPAN_WORDS = 16
 WORDS_AT_ONCE = 2_000_000
 
@@ -225,7 +223,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
                     found[start:i + 1] = model.shares([words_of(t) for t in texts[start:i + 1]])
                     start, words = i + 1, 0
             best = found.argmax(axis=1) if model.languages else [0] * len(texts)
-            known = [bool(model.languages and LETTER.search(t)) for t in texts]
+            known = [bool(model.languages and any(map(str.isalpha, t))) for t in texts]
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"],
                 "lang_pred": [model.languages[b] if k else "und" for b, k in zip(best, known, strict=True)],

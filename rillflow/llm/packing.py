@@ -6,11 +6,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rillflow.llm.common import checkpointed, free_name
+from rillflow.llm.common import checkpointed, free_name, with_row
 from rillflow.llm.tokens import token_pieces
 
 PIECES_PER_BLOCK = 50_000
@@ -178,17 +178,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length_col: str = "leng
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 2048, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", row: Column | None = None) -> DataFrame:
     """Training sequences: every piece of every document with its token ids and its place.
 
     Only lengths are dealt over blocks; the ids are made again and joined with
-    their places, so they are shuffled once. ``docs`` should be a stored table:
-    its rows are numbered in two scans.
+    their places, so they are shuffled once. ``row`` names the rows alike in both scans, such as
+    ``common.stored_row()`` for a table just read from files; without it, a numbered copy of ``docs`` is stored first.
 
     Returns ``doc_id, piece, start, length, ids, sequence_id, offset``. Ordered by offset, the
     pieces of a sequence follow each other without gaps.
     """
-    pieces = token_pieces(docs, ranks_file, capacity, id_col, text_col)
+    name = free_name(docs, "row")
+    pieces = token_pieces(with_row(docs, name, row), ranks_file, capacity, id_col, text_col, F.col(name))
     places = pack_pieces(pieces.select("row", "piece", "length"), capacity).drop("length")
     return pieces.join(places, ["row", "piece"]).drop("row").select(
         "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")

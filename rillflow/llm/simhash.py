@@ -6,10 +6,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import checkpointed, free_name, join_spread, text_or_empty
+from rillflow.llm.common import checkpointed, free_name, join_spread, text_or_empty, with_row
 from rillflow.llm.components import connected
 
 # The perfect Golay code: 23 bits, 12 of them free, every word within 3 bits of one code word.
@@ -145,13 +145,14 @@ def near_copies(docs: DataFrame, words: int = 3, threshold: int = 2, id_col: str
 
 
 def drop_near_copies(docs: DataFrame, words: int = 3, threshold: int = 2, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", row: Column | None = None) -> DataFrame:
     """``docs`` with the smallest document of each group alone, in its own columns.
 
-    ``docs`` should be a stored table: its rows are numbered in two scans.
+    The rows are scanned twice. ``row`` names them alike in both scans, such as ``common.stored_row()`` for a
+    table just read from files; without it, a numbered copy of ``docs`` is stored first.
     """
-    row = free_name(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
-    dropped = (near_copies(numbered, words, threshold, id_col, text_col, row)
-               .where(~F.col("kept")).select(F.col("row").alias(row)))
-    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
+    name = free_name(docs, "row")
+    numbered = with_row(docs, name, row)
+    dropped = (near_copies(numbered, words, threshold, id_col, text_col, name)
+               .where(~F.col("kept")).select(F.col("row").alias(name)))
+    return numbered.join(dropped, name, "left_anti").select(*docs.columns)

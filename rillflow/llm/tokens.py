@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.llm.common import text_or_empty
@@ -19,6 +19,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # before. A run's last character belongs to what follows, if anything does.
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 END_ID = 0
+END_OF_TEXT = "<|endoftext|>"  # the one string with an id of its own, the number after the last merge
 TEXTS_AT_ONCE = 500
 
 
@@ -27,7 +28,8 @@ def load_encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=merges,
+                             special_tokens={END_OF_TEXT: len(merges)})
 
 
 def token_ids(text: str, ranks: bytes) -> list[int]:
@@ -35,22 +37,22 @@ def token_ids(text: str, ranks: bytes) -> list[int]:
     encoding, ids, start = load_encoding(ranks), [], 0
     for run in LONG_SPACE.finditer(text):
         end = run.end() - (run.end() < len(text))
-        ids += encoding.encode_ordinary(text[start:run.start()])
+        ids += encoding.encode(text[start:run.start()], allowed_special="all")
         ids += load_encoding(ranks, r"\s+").encode_ordinary(text[run.start():end])
         start = end
-    return ids + encoding.encode_ordinary(text[start:])
+    return ids + encoding.encode(text[start:], allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", row: Column | None = None) -> DataFrame:
     """Token ids of every text, ended by ``END_ID`` and cut to at most ``capacity``.
 
-    ``ranks_file`` holds the vocabulary as merge ranks. Strings of special
-    tokens in a text are ordinary text. Only longer documents are cut: the
-    first piece takes what is left over, all others are full.
+    ``ranks_file`` holds the vocabulary as merge ranks. ``END_OF_TEXT`` in a text has
+    its own id. Only longer documents are cut: the first piece takes what is
+    left over, all others are full.
 
     Returns ``doc_id, row, piece, start, length, ids``; ``row`` tells repeated
-    documents apart and ``ids`` holds little-endian unsigned 32-bit numbers. A null
+    documents apart (see ``common.stored_row`` for numbers that outlast a scan) and ``ids`` holds little-endian unsigned 32-bit numbers. A null
     or empty text is one piece with the end id alone. Other columns are ignored.
     """
     with open(ranks_file, "rb") as f:
@@ -77,7 +79,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048,
                      pa.array(out["length"], pa.int64()), pa.array(out["ids"], pa.binary())],
                     ["doc_id", "row", "piece", "start", "length", "ids"])
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
+    rows = docs.select(F.col(id_col).alias("doc_id"), (F.monotonically_increasing_id() if row is None else row).alias("row"),
                        text_or_empty(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"doc_id {kind}, row long, piece int, start long, length long, ids binary")
+    kind, number = (rows.schema[c].dataType.simpleString() for c in ("doc_id", "row"))
+    return rows.mapInArrow(encode, f"doc_id {kind}, row {number}, piece int, start long, length long, ids binary")

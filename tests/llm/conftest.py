@@ -14,7 +14,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
     """Made up for the tests."""
     return [(1, "the quick brown fox jumps over the lazy dog"), (2, "the quick brown fox jumps over the lazy dog"),
             (3, ""), (4, None), (5, LONG), (6, LONG), (7, "É 1 2 3"), (7, "É 1 2 3"), (8, "x"), (None, "x"),
-            (None, None), (9, "two\nlines  and\ttabs"), (10, "<|endoftext|> is ordinary text")]
+            (None, None), (9, "two\nlines  and\ttabs"), (10, "<|endoftext|> has an id of its own")]
 
 
 @pytest.fixture(scope="session")

@@ -23,7 +23,6 @@ def test_packed_pieces_restore_every_document(odd_docs, odd_texts, no_docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     ranks = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
     rows = packing.pack_documents(odd_docs, ranks).toPandas().sort_values(["piece"])
     expected = sorted([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for _, t in odd_texts)
@@ -42,8 +41,9 @@ def test_packed_pieces_restore_every_document(odd_docs, odd_texts, no_docs):
 
 
 @needs_vocabulary
-@pytest.mark.parametrize("text", ["a" + " " * 1_100_000 + "b  c", "\n" * 1_100_000, " " * 100_000 + ".\u3000\x1c x"])
-def test_long_white_space_is_encoded(text):
+@pytest.mark.parametrize("text", ["a" + " " * 1_100_000 + "b  c", "\n" * 1_100_000, " " * 100_000 + ".\u3000\x1c x",
+                                  "a <|endoftext|> b<|endoftext|>"])
+def test_unusual_texts_are_encoded(text):
     from tokenizers import Tokenizer
 
     with open(f"{TOKENIZERS}/byte_bpe_50k.tiktoken", "rb") as f:
