@@ -70,3 +70,66 @@ def timed_gate(readings: DataFrame, commands: DataFrame, initial: DataFrame | No
                           inclusive=True, **scan)
     return (scanned.where((F.col("rank") == READING) & F.coalesce(F.col("_gate"), F.lit(False)))
             .select(*readings.columns))
+
+
+def gate_openings(readings: DataFrame, commands: DataFrame, **scan) -> DataFrame:
+    """One row per opening of a sensor's gate, under the rules of ``timed_gate``.
+
+    An opening starts with a command that finds the gate closed and ends with
+    the next expiry, whichever command set it. ``commands`` counts those that
+    arrive while it lasts, ``cut_short`` those of them that would have run on,
+    and ``forwarded`` the readings let through. Times are in microseconds.
+
+    Opens and closes alternate along three prefix scans per sensor: two over
+    the few commands find the openings, one over the readings assigns them.
+    """
+    opens = commands.select("sensor_id", F.unix_micros("arrival_ts").alias("t_us"), "seq",
+                            (F.unix_micros("arrival_ts") + F.col("duration_ms") * 1000).alias("expiry_us"))
+    events = (opens.withColumn("rank", F.lit(OPEN))
+              .unionByName(opens.select("sensor_id", F.col("expiry_us").alias("t_us"), "seq", "expiry_us",
+                                        F.lit(CLOSE).alias("rank"))))
+    order = ["t_us", "rank", "seq"]
+    before = prefix_scan(events, order, [Running("_before", "last", F.col("rank"))], by=["sensor_id"],
+                         inclusive=False, **scan)
+    starts = (F.col("rank") == OPEN) & (F.coalesce("_before", F.lit(CLOSE)) == CLOSE)
+    placed = prefix_scan(before, order, [Running("opened_us", "last", F.when(starts, F.col("t_us")))],
+                         by=["sensor_id"], reuse_input=True, **scan)
+    is_open = F.col("rank") == OPEN
+    # Every command in an opening expires at its end or later, so only those expiring right then run their time.
+    openings = (placed.groupBy("sensor_id", "opened_us", F.when(is_open, F.col("expiry_us")).alias("own_us"))
+                .agg(F.count(F.when(is_open, 1)).alias("n"), F.min(F.when(~is_open, F.col("t_us"))).alias("close_us"))
+                .groupBy("sensor_id", "opened_us")
+                .agg(F.min("close_us").alias("closed_us"), F.sum("n").alias("commands"),
+                     F.min("own_us").alias("_first_own"), F.min_by("n", "own_us").alias("_in_full"))
+                .withColumn("cut_short", F.col("commands") - F.when(
+                    F.col("_first_own") == F.col("closed_us"), F.col("_in_full")).otherwise(0))
+                .drop("_first_own", "_in_full"))
+
+    merged = (readings.select("sensor_id", F.unix_micros("arrival_ts").alias("t_us"), F.lit(READING).alias("rank"), "seq")
+              .unionByName(openings.select("sensor_id", F.col("opened_us").alias("t_us"), F.lit(OPEN).alias("rank"),
+                                           F.lit(0).cast("bigint").alias("seq"), "opened_us", "closed_us"),
+                           allowMissingColumns=True))
+    passed = prefix_scan(merged, order, [Running("_opened", "last", F.col("opened_us")),
+                                         Running("_closed", "last", F.col("closed_us"))],
+                         by=["sensor_id"], reuse_input=True, **scan)
+    forwarded = (passed.where((F.col("rank") == READING) & (F.col("t_us") < F.col("_closed")))
+                 .groupBy("sensor_id", F.col("_opened").alias("opened_us")).agg(F.count(F.lit(1)).alias("forwarded")))
+    return (openings.join(forwarded, ["sensor_id", "opened_us"], "left")
+            .select("sensor_id", "opened_us", "closed_us", "commands", "cut_short",
+                    F.coalesce("forwarded", F.lit(0)).alias("forwarded")))
+
+
+def alert_periods(levels: DataFrame, **scan) -> DataFrame:
+    """Longest runs of consecutive levels equal to ``HIGH``: ``start_seq, start_ts, end_ts``.
+
+    ``end_ts`` is the arrival of the first level after the run, null while it lasts.
+    """
+    before = prefix_scan(levels.select("seq", "level", "arrival_ts"), ["seq"],
+                         [Running("_before", "last", F.col("level"))], inclusive=False, **scan)
+    high = F.col("level") == ALERT_LEVEL
+    was_high = F.coalesce(F.col("_before") == ALERT_LEVEL, F.lit(False))
+    changes = before.where(high != was_high).select("seq", "arrival_ts", high.alias("_high"))
+    placed = prefix_scan(changes, ["seq"], [Running("start_seq", "last", F.when(F.col("_high"), F.col("seq")))],
+                         reuse_input=True, **scan)
+    return placed.groupBy("start_seq").agg(F.min(F.when(F.col("_high"), F.col("arrival_ts"))).alias("start_ts"),
+                                           F.min(F.when(~F.col("_high"), F.col("arrival_ts"))).alias("end_ts"))

@@ -66,7 +66,7 @@ def gated_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Checking SQL (DuckDB) of what each job returns, over the raw feeds.
 
-_FIRE_ALERTS = VALID_TEXT_READINGS + """,
+FIRE_ALERTS = VALID_TEXT_READINGS + """,
 merged AS (
   SELECT seq, sensor_id, reading_time, temperature, arrival_ts, NULL::VARCHAR AS level FROM valid_text
   UNION ALL SELECT seq, NULL, NULL, NULL, NULL, level FROM smoke_levels WHERE level IS NOT NULL),
@@ -78,15 +78,15 @@ alerts AS (
   SELECT seq, sensor_id, reading_time, temperature, arrival_ts FROM scanned
   WHERE level IS NULL AND current_level = 'HIGH' AND temperature > -100.0)"""
 
-SMOKE_FIRE_ALERTS_SQL = "WITH " + _FIRE_ALERTS + """
+SMOKE_FIRE_ALERTS_SQL = "WITH " + FIRE_ALERTS + """
 SELECT seq, sensor_id, reading_time, temperature FROM alerts"""
 
-FIRE_ALERT_COUNTS_PER_WINDOW_SQL = "WITH " + _FIRE_ALERTS + """
+FIRE_ALERT_COUNTS_PER_WINDOW_SQL = "WITH " + FIRE_ALERTS + """
 SELECT sensor_id, time_bucket(INTERVAL 5 SECOND, arrival_ts) AS window_start,
        time_bucket(INTERVAL 5 SECOND, arrival_ts) + INTERVAL 5 SECOND AS window_end, count(*) AS alerts
 FROM alerts GROUP BY ALL"""
 
-_GATE = """
+GATE = """
 r AS (SELECT DISTINCT * FROM readings WHERE sensor_id IS NOT NULL),
 c AS (SELECT DISTINCT * FROM switch_commands WHERE sensor_id IS NOT NULL AND duration_ms > 0),
 ev AS (
@@ -100,10 +100,10 @@ gated AS (
   FROM ev),
 passed AS (SELECT seq, sensor_id, ts_ms, temperature, arrival_ts FROM gated WHERE rnk = 2 AND gate)"""
 
-TIMED_SWITCH_GATE_SQL = "WITH " + _GATE + """
+TIMED_SWITCH_GATE_SQL = "WITH " + GATE + """
 SELECT * FROM passed"""
 
-GATED_WINDOW_AVG_SQL = "WITH " + _GATE + """
+GATED_WINDOW_AVG_SQL = "WITH " + GATE + """
 SELECT sensor_id, time_bucket(INTERVAL 5 SECOND, arrival_ts) AS window_start,
        time_bucket(INTERVAL 5 SECOND, arrival_ts) + INTERVAL 5 SECOND AS window_end,
        count(*) AS readings, avg(temperature) AS avg_temperature

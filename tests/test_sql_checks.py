@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from rillflow.plans import control, events, ingest, pairs, readings, words
+from rillflow.plans import control, events, ingest, pairs, readings, reports, words
 from rillflow.sources.feeds import FEED_SCHEMAS, feed_path
 from tests.frames import assert_same_rows, to_pandas
 
@@ -55,6 +55,8 @@ CHECKS = [
     (readings.arrival_delay_profile, readings.ARRIVAL_DELAY_PROFILE_SQL),
     (events.watermark_delay_coverage, events.WATERMARK_DELAY_COVERAGE_SQL),
     (readings.sensor_gap_report, readings.SENSOR_GAP_REPORT_SQL),
+    (reports.gate_opening_report, reports.GATE_OPENING_REPORT_SQL),
+    (reports.smoke_incident_report, reports.SMOKE_INCIDENT_REPORT_SQL),
 ]
 
 
@@ -82,7 +84,8 @@ SCANNED = {"global_watermark_per_row", "window_count_drop_late", "redirect_late_
            "window_revisions_with_lateness", "window_counts_merge", "lateness_class_counts",
            "two_feed_watermark", "late_rows_by_key", "hot_sensor_running_max", "hot_sensor_running_reduce",
            "running_max_all_sensors", "smoke_fire_alerts", "fire_alert_counts_per_window",
-           "timed_switch_gate", "gated_window_avg", "running_word_count"}
+           "timed_switch_gate", "gated_window_avg", "running_word_count", "gate_opening_report",
+           "smoke_incident_report"}
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CHECKS if c[0].__name__ in SCANNED],
