@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.functions.windows import window_end_ms, window_start_ms
+from rillflow.functions.windows import FIRST_MS, earlier_ms, later_ms, window_end_ms, window_start_ms
 from rillflow.operators.scan import Running, prefix_scan
 
 ON_TIME, ALLOWED, DROPPED = "on_time", "allowed", "dropped"
@@ -36,12 +36,12 @@ def with_watermark_ms(events: DataFrame, delay_ms: int, initial_max: int | None
                       **scan) -> DataFrame:
     """Add ``watermark_ms = M - delay - 1``, null for the very first event."""
     return (with_max_before(events, initial_max=initial_max, **scan)
-            .withColumn("watermark_ms", F.col("max_before") - F.lit(delay_ms + 1)))
+            .withColumn("watermark_ms", earlier_ms(F.col("max_before"), delay_ms + 1)))
 
 
 def with_feed_watermark(events: DataFrame, feeds=("feed_1", "feed_2"),
-                        initial: dict | None = None, **scan) -> DataFrame:
-    """Merged watermark of several feeds: the least of each feed's own ``M``, minus 1 ms.
+                        initial: dict | None = None, delay_ms: int = 0, **scan) -> DataFrame:
+    """Merged watermark of several feeds: the least of each feed's own ``M``, minus the delay and 1 ms.
 
     Null while any feed has had no earlier event. ``initial`` maps a feed to
     the ``M`` carried in from earlier data.
@@ -54,15 +54,26 @@ def with_feed_watermark(events: DataFrame, feeds=("feed_1", "feed_2"),
     any_missing = F.lit(False)
     for m in maxes:
         any_missing = any_missing | m.isNull()
-    watermark = F.when(~any_missing, F.least(*maxes) - F.lit(1))
+    watermark = F.when(~any_missing, earlier_ms(F.least(*maxes), delay_ms + 1))
     return scanned.select(*events.columns, watermark.alias("watermark_ms"))
 
 
+def closed_by(max_ts: int | None, delay_ms: int, lateness_ms: int = 0) -> Column:
+    """Whether a window is closed, and its allowed lateness over, once the largest event time is ``max_ts``."""
+    if max_ts is None:
+        return F.lit(False)
+    mark = F.lit(max(max_ts - delay_ms, FIRST_MS))
+    return F.coalesce(later_ms(F.col("window_end_ms"), lateness_ms) <= mark, F.lit(False))
+
+
 def lateness_class(max_before: Column, end_ms: Column, delay_ms: int, lateness_ms: int) -> Column:
-    """``on_time`` while the window is open, ``allowed`` within the allowed lateness, else ``dropped``."""
-    mark = max_before - F.lit(delay_ms)
-    return (F.when(max_before.isNull() | (mark < end_ms), ON_TIME)
-            .when(mark < end_ms + F.lit(lateness_ms), ALLOWED)
+    """``on_time`` while the window is open, ``allowed`` within the allowed lateness, else ``dropped``.
+
+    A window without an end, as it does not fit 64 bits, never closes.
+    """
+    mark = earlier_ms(max_before, delay_ms)
+    return (F.when(max_before.isNull() | end_ms.isNull() | (mark < end_ms), ON_TIME)
+            .when(mark < later_ms(end_ms, lateness_ms), ALLOWED)
             .otherwise(DROPPED))
 
 
@@ -81,7 +92,7 @@ def flag_late(events: DataFrame, delay_ms: int = 0, initial_max: int | None = No
     """Add ``is_late``: the event time is below the watermark ``M - delay - 1``."""
     return (with_max_before(events, initial_max=initial_max, **scan)
             .withColumn("is_late", F.coalesce(
-                F.col("ts_ms") < F.col("max_before") - F.lit(delay_ms + 1), F.lit(False))))
+                F.col("ts_ms") < earlier_ms(F.col("max_before"), delay_ms + 1), F.lit(False))))
 
 
 def count_windows(events: DataFrame, keys=("key",)) -> DataFrame:

@@ -16,11 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.functions.windows import add_ms
+from rillflow.functions.windows import add_ms, later_ms
 from rillflow.operators.scan import Running, prefix_scan
 
-LAST_MS = (1 << 63) - 1
-
 
 def first_arrival_after(events: DataFrame, points: DataFrame, **scan) -> DataFrame:
     """For each distinct value ``v`` of ``points.v``: the smallest ``seq`` of an event with ``ts_ms > v``.
@@ -32,7 +30,7 @@ def first_arrival_after(events: DataFrame, points: DataFrame, **scan) -> DataFra
     values = (events.select(F.col("ts_ms").alias("v"), "seq")
               .unionByName(points.select("v", F.lit(None).cast("bigint").alias("seq")))
               .groupBy("v").agg(F.min("seq").alias("min_seq"))
-              .withColumn("neg_v", -F.col("v")))
+              .withColumn("neg_v", F.bitwise_not("v")))
     scanned = prefix_scan(values, ["neg_v"], [Running("first_after", "min", F.col("min_seq"))],
                           inclusive=False, **scan)
     return scanned.select("v", "first_after")
@@ -46,8 +44,7 @@ def event_time_timers(events: DataFrame, delay_ms: int = 10000, **scan) -> DataF
     then, once per key and deadline. A deadline that does not fit 64 bits is the
     last one that does.
     """
-    deadline = F.coalesce(F.try_add("ts_ms", F.lit(delay_ms)), F.lit(LAST_MS))
-    timers = events.select("key", "seq", deadline.alias("deadline_ms"))
+    timers = events.select("key", "seq", later_ms(F.col("ts_ms"), delay_ms).alias("deadline_ms"))
     fire_at = first_arrival_after(events, timers.select(F.col("deadline_ms").alias("v")), **scan)
     joined = timers.join(fire_at, timers["deadline_ms"] == fire_at["v"], "left")
     shared = F.col("first_after").isNull() | (F.col("seq") <= F.col("first_after"))

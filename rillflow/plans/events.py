@@ -163,7 +163,7 @@ def watermark_delay_coverage(spark: SparkSession, data_dir: str,
         "max_before", window_end_ms(F.col("ts_ms"), WINDOW_MS).alias("end"))
     per_delay = events.select(F.explode(F.array(*[F.lit(d) for d in delays_ms])).alias("delay_ms"),
                               "max_before", "end")
-    dropped = F.col("max_before").isNotNull() & (F.col("max_before") - F.col("delay_ms") >= F.col("end"))
+    dropped = F.coalesce(F.try_subtract("max_before", "delay_ms") >= F.col("end"), F.lit(False))
     return (per_delay.groupBy("delay_ms")
             .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(dropped, 1)).alias("dropped"))
             .withColumn("delay_ms", F.col("delay_ms").cast("bigint")))

@@ -158,7 +158,7 @@ def sensor_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"),
                  F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("avg_temperature"))
             .select("sensor_id", "window_start_ms",
-                    (F.col("window_start_ms") + EVENT_WINDOW_MS).alias("window_end_ms"),
+                    F.try_add("window_start_ms", F.lit(EVENT_WINDOW_MS)).alias("window_end_ms"),
                     "readings", "min_temperature", "max_temperature", "avg_temperature"))
 
 
@@ -168,7 +168,7 @@ def route_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("route", window_start_ms(F.col("ts_ms"), EVENT_WINDOW_MS).alias("window_start_ms"))
             .agg(F.count(F.lit(1)).alias("readings"))
             .select("route", "window_start_ms",
-                    (F.col("window_start_ms") + EVENT_WINDOW_MS).alias("window_end_ms"), "readings"))
+                    F.try_add("window_start_ms", F.lit(EVENT_WINDOW_MS)).alias("window_end_ms"), "readings"))
 
 
 def approx_distinct_sensors_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def approx_distinct_sensors_per_window(spark: SparkSession, data_dir: str) -> Da
     return (valid.groupBy(window_start_ms(F.col("ts_ms"), SKETCH_WINDOW_MS).alias("window_start_ms"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), "sensor_id"), HLL_LG_K)).alias("sensors"))
-            .select("window_start_ms", (F.col("window_start_ms") + SKETCH_WINDOW_MS).alias("window_end_ms"),
+            .select("window_start_ms", F.try_add("window_start_ms", F.lit(SKETCH_WINDOW_MS)).alias("window_end_ms"),
                     "readings", "sensors"))
 
 

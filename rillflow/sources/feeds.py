@@ -42,11 +42,11 @@ def stream_feed(spark: SparkSession, path: str, name: str,
 
 
 def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Newline-delimited text files as rows of ``line`` (the trailing newline removed).
+    """Text files as rows of ``line``. Only a line feed ends a line; a carriage return stays in it.
 
     Plain text carries no arrival sequence, so these rows suit jobs that do
     not depend on order, such as word counts; ordered jobs need the feeds'
     ``seq`` column.
     """
     reader = spark.readStream if stream else spark.read
-    return reader.text(path).withColumnRenamed("value", "line")
+    return reader.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

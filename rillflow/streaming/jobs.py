@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.windows import time_window
+from rillflow.functions.windows import later_ms, time_window
 from rillflow.operators import lateness as L
 from rillflow.operators import timers as T
 from rillflow.operators.control import level_alerts, timed_gate, CLOSE, OPEN
@@ -345,7 +345,7 @@ def _closing_windows(spark, data_dir, job, delay_ms, write_late, per_feed_folder
         counts = L.count_windows(classified.where(F.col("lateness_class") == L.ON_TIME))
         merged = (store.state("open", batch_id, WINDOW_COUNTS).unionByName(counts)
                   .groupBy(*keys).agg(F.sum("events").alias("events"))).persist()
-        final = (F.col("window_end_ms") <= F.lit(after - delay_ms)) if after is not None else F.lit(False)
+        final = L.closed_by(after, delay_ms)
         store.write("windows", batch_id, merged.where(final))
         store.save_state("open", batch_id, merged.where(~final))
         _save_scalar(store, "max_ts", batch_id, after)
@@ -404,14 +404,13 @@ def stream_window_revisions(spark: SparkSession, data_dir: str, per_feed_folders
             (F.col("rank") + F.coalesce("allowed", F.lit(0)) + F.when(has_on_time, 1).otherwise(0))
             .cast("int").alias("revision"),
             (F.col("rank") + F.coalesce("allowed", F.lit(0)) + F.coalesce("on_time", F.lit(0))).alias("events"))
-        closed = (F.col("window_end_ms") <= F.lit(after - delay)) if after is not None else F.lit(False)
+        closed = L.closed_by(after, delay)
         firsts = state.where((F.col("on_time") > 0) & ~F.col("first_sent") & closed).select(
             *keys, F.lit(1).alias("revision"), F.col("on_time").alias("events"))
         store.write("revisions", batch_id, firsts.unionByName(revisions)
                     .withColumn("is_update", F.col("revision") > 1))
         added = allowed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        expired = (F.col("window_end_ms") + F.lit(lateness) <= F.lit(after - delay)) if after is not None \
-            else F.lit(False)
+        expired = L.closed_by(after, delay, lateness)
         new_state = (state.join(added, keys, "full")
                      .select(*keys, F.coalesce("on_time", F.lit(0)).alias("on_time"),
                              (F.coalesce("allowed", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("allowed"),
@@ -450,7 +449,7 @@ def stream_event_timers(spark: SparkSession, data_dir: str, per_feed_folders: bo
         events = parse_events(batch).select("key", "seq", "ts_ms").persist()
         before, after = _carried_max(store, batch_id, events)
         pending = store.state("pending", batch_id, PENDING_TIMERS)
-        timers = (events.select("key", "seq", (F.col("ts_ms") + delay).alias("deadline_ms"))
+        timers = (events.select("key", "seq", later_ms(F.col("ts_ms"), delay).alias("deadline_ms"))
                   .unionByName(pending.select("key", F.lit(None).cast("bigint").alias("seq"), "deadline_ms")))
         fire_at = T.first_arrival_after(events, timers.select(F.col("deadline_ms").alias("v")))
         joined = timers.join(fire_at, timers["deadline_ms"] == fire_at["v"], "left")

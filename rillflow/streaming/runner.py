@@ -119,14 +119,15 @@ class BatchStore:
 
 
 def start_batches(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,
-                  interval: str | None = None) -> StreamingQuery:
+                  interval: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Start ``step(batch_df, batch_id)`` on a stream and return the running query.
 
     With ``interval`` (for example ``"60 seconds"``) the query keeps running
     and takes a micro-batch per interval, so carried watermarks advance at
     that pace; without it, it processes what is available and stops.
     """
-    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(step).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
 

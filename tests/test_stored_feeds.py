@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.text import space_fields, whitespace_tokens
 from rillflow.plans import events, ingest, pairs, readings, words
 from rillflow.sources.feeds import FEED_SCHEMAS, read_feed
-from rillflow.streaming import jobs
+from rillflow.streaming import jobs, live
 
 HOUR = 1_772_431_200_000  # 2026-03-02 06:00 UTC
 
@@ -70,13 +70,31 @@ def test_readings_with_times_beyond_a_timestamp_count(spark, scratch_dir):
         assert job(spark, folder).collect(), job.__name__
 
 
-def test_event_times_at_the_limit_stop_no_job(spark, scratch_dir):
-    last = (1 << 63) // 1000 - 1
-    lines = [(1, "feed_1", f"k {last}", None), (2, "feed_1", f"k -{last}", None), (3, "feed_1", "k 5", None)]
+EVENT_JOBS = [
+    events.window_event_count, events.event_time_timers, events.window_count_drop_late, events.flag_late_rows,
+    events.global_watermark_per_row, events.redirect_late_events, events.lateness_class_counts,
+    events.window_revisions_with_lateness, events.window_counts_merge, events.two_feed_watermark,
+    events.watermark_delay_coverage, jobs.stream_event_timers, jobs.stream_window_count_drop_late,
+    jobs.stream_window_revisions, jobs.stream_flag_late_rows, jobs.stream_two_feed_watermark]
+
+
+@pytest.mark.parametrize("sign", [1, -1], ids=["last first", "first first"])
+def test_event_times_at_the_limit_stop_no_job(spark, scratch_dir, sign):
+    last = (1 << 63) // 1000
+    times = [sign * last, 5, -sign * last]
+    lines = [(2 * i + j, f"feed_{j}", f"k {t}", None) for i, t in enumerate(times) for j in (1, 2)]
     folder = stored(spark, scratch_dir, event_lines=lines)
-    for job in (events.window_event_count, events.event_time_timers, events.window_count_drop_late,
-                events.flag_late_rows):
+    for job in EVENT_JOBS:
         assert job(spark, folder).count() > 0, job.__name__
+    live.live_event_counts(spark, folder).collect()
+
+
+def test_reading_times_at_the_limit_stop_no_job(spark, scratch_dir):
+    rows = [(i, "a", t, 1.0, datetime(2026, 3, 2, 6)) for i, t in enumerate([(1 << 63) - 1, -(1 << 63), HOUR])]
+    folder = stored(spark, scratch_dir, readings=rows)
+    for job in (readings.sensor_window_summary, readings.route_counts_per_window,
+                readings.approx_distinct_sensors_per_window):
+        assert sum(r.readings for r in job(spark, folder).collect() if getattr(r, "route", "main") == "main") == 3
 
 
 def test_sketches_count_the_empty_string(spark, scratch_dir):

@@ -19,6 +19,7 @@ import pytest
 from rillflow.plans import control, events, ingest, pairs, readings, words
 from rillflow.sources.feeds import FEED_SCHEMAS, feed_path
 from rillflow.streaming import jobs as S
+from rillflow.streaming import live
 from rillflow.streaming.runner import BatchStore
 from tests.frames import assert_same_rows
 
@@ -45,6 +46,8 @@ CASES = [
     (S.stream_timed_gate, control.timed_switch_gate, ["readings", "switch_commands"]),
     (S.stream_gated_window_avg, control.gated_window_avg, ["readings", "switch_commands"]),
     (S.stream_two_feed_watermark, events.two_feed_watermark, ["event_lines"]),
+    (live.stream_pair_with_first_per_key, pairs.pair_with_first_per_key, ["keyed_pairs"]),
+    (live.stream_processing_time_timers, events.processing_time_timers, ["kv_lines"]),
 ]
 
 
@@ -93,7 +96,7 @@ def test_stream_equals_table(spark, small_dir, scratch_dir, stream_job, table_jo
 
 TRICKY = {"stream_fire_alerts", "stream_timed_gate", "stream_gated_window_avg", "stream_two_feed_watermark", "stream_window_revisions",
           "stream_event_timers", "stream_rising_alerts", "stream_hot_sensor_window_min_max",
-          "stream_running_word_count"}
+          "stream_running_word_count", "stream_pair_with_first_per_key", "stream_processing_time_timers"}
 
 
 @pytest.mark.parametrize("stream_job,table_job,feeds", [c for c in CASES if c[0].__name__ in TRICKY],
