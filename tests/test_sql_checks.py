@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from rillflow.plans import control, events, ingest, pairs, readings, reports, words
+from rillflow.plans import control, events, ingest, pairs, readings, reports, series, words
 from rillflow.sources.feeds import FEED_SCHEMAS, feed_path
 from tests.frames import assert_same_rows, to_pandas
 
@@ -57,6 +57,10 @@ CHECKS = [
     (readings.sensor_gap_report, readings.SENSOR_GAP_REPORT_SQL),
     (reports.gate_opening_report, reports.GATE_OPENING_REPORT_SQL),
     (reports.smoke_incident_report, reports.SMOKE_INCIDENT_REPORT_SQL),
+    (series.spike_free_readings, series.SPIKE_FREE_READINGS_SQL),
+    (series.sensor_minute_series, series.SENSOR_MINUTE_SERIES_SQL),
+    (series.activity_session_report, series.ACTIVITY_SESSION_REPORT_SQL),
+    (words.trending_words, words.TRENDING_WORDS_SQL),
 ]
 
 
