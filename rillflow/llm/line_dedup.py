@@ -13,51 +13,80 @@ LEAST_CHARS = 20
 # one edit for so many characters
 CHARS_PER_EDIT = 10
 RUN_WORDS = 4
+LONG_CHARS = 1000
+# keys of 8 bytes that may be sent to every executor
+MOST_SHARED_KEYS = 4_000_000
 # A word ends where a letter or digit follows another sign; scripts without spaces are cut after each character.
 WORD_CUTS = (r"(?<=[^\p{L}\p{N}\p{M}])(?=[\p{L}\p{N}])"
              r"|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])")
 
 
-def segment_probes(lines: DataFrame, edits: int, least: int) -> DataFrame:
-    """The substrings of each line that a line within ``edits`` edits may hold as a segment: ``id, chars, key, own``.
+def marked(key: Column, own: bool | Column) -> Column:
+    """A 64-bit key whose last bit says whether it is the line's own, or looks for one."""
+    return key.bitwiseAND(F.lit(-2)).bitwiseOR(F.lit(own).cast("long") if isinstance(own, bool) else own.cast("long"))
+
+
+def segment_keys(line: Column, chars: Column, edits: int, least: int) -> Column:
+    """Keys of the substrings of a line that a line within ``edits`` edits may hold as a segment.
 
     A line is cut into ``edits + 1`` segments of nearly equal length. One of them
     survives ``edits`` edits unchanged, close to its old place. For each length
     that a shorter or equal partner may have, and each of its segments, the
     starts are limited by the edits that can come before and after it. The
-    line's own segments are among the probes and are marked as ``own``.
+    line's own segments are among them and are marked.
     """
     parts = edits + 1
-    # one small expression over a table of probes: Java compiles it, unlike one expression per probe
+    # one small expression over a table of probes, unlike one expression per probe
     probes = [F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("part"), F.lit(shift).alias("shift"))
               for shorter in range(edits + 1) for i in range(parts)
               for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
-    other, part = F.col("chars") - F.col("shorter"), F.col("part")
-    base, longer = F.floor(other / parts).cast("int"), other % parts
-    # the last `longer` segments have one character more
-    start = base * part + F.greatest(longer - (parts - part), F.lit(0))
-    size = base + (parts - part <= longer).cast("int")
-    return (lines.select("id", "line", "chars", F.inline(F.array(*probes))).where(other >= least)
-            .select("id", "chars",
-                    F.xxhash64(part, other, F.substring("line", start + F.col("shift") + 1, size)).alias("key"),
-                    ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("own")))
 
+    def key(probe: Column) -> Column:
+        other, part = chars - probe["shorter"], probe["part"]
+        base, longer = F.floor(other / parts).cast("int"), other % parts
+        # the last `longer` segments have one character more
+        start = base * part + F.greatest(longer - (parts - part), F.lit(0))
+        size = base + (parts - part <= longer).cast("int")
+        held = F.xxhash64(part, other, F.substring(line, start + probe["shift"] + 1, size))
+        return F.when(other >= least, marked(held, (probe["shorter"] == 0) & (probe["shift"] == 0)))
+
+    return F.transform(F.array(*probes), key)
 
-def run_probes(lines: DataFrame) -> DataFrame:
-    """Runs of words that near-equal lines share: ``id, chars, key, own``.
+
+def run_keys(words: Column, runs: Column) -> Column:
+    """Keys of runs of words that near-equal lines share, from the hashes of all runs of a line.
 
     Of every few neighbouring runs of ``RUN_WORDS`` words, the one with the least hash is
     taken, so lines that share a longer passage share a run wherever it stands. Two lines that
     differ in at most a tenth of their words always do.
     """
-    words = lines.select("id", "chars", F.split("line", WORD_CUTS).alias("words")).where(F.size("words") >= RUN_WORDS)
-    runs = F.transform(F.sequence(F.lit(1), F.size("words") - RUN_WORDS + 1),
-                       lambda at: F.xxhash64(F.slice("words", at, RUN_WORDS)))
-    near = F.least(F.floor(F.size("words") / 10).cast("int") + 1, F.lit(5))
-    taken = F.transform(F.sequence(F.lit(1), F.greatest(F.size("runs") - F.col("near") + 1, F.lit(1))),
-                        lambda at: F.array_min(F.slice("runs", at, F.col("near"))))
-    return (words.select("id", "chars", near.alias("near"), runs.alias("runs"))
-            .select("id", "chars", F.explode(F.array_distinct(taken)).alias("key"), F.lit(True).alias("own")))
+    near = F.least(F.floor(F.size(words) / 10).cast("int") + 1, F.lit(5))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(runs) - near + 1, F.lit(1)))
+    return F.transform(starts, lambda at: marked(F.array_min(F.slice(runs, at, near)), True))
+
+
+def line_keys(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    """Every distinct line's keys: ``id, chars, keys``. Near-equal lines share one that is marked in either.
+
+    Two edits leave eight words in a row alone in a line of 32 words or more, so longer lines
+    need no segments.
+    """
+    enough = (RUN_WORDS * 2) * (edits + 1) + 4 * edits
+    hashed = (lines.select("id", "line", F.length("line").alias("chars"), F.split("line", WORD_CUTS).alias("words"))
+              .withColumn("words", F.transform("words", lambda word: F.xxhash64(word))))
+    starts = F.sequence(F.lit(0), F.size("words") - RUN_WORDS)
+    runs = F.when((F.size("words") >= RUN_WORDS) & (F.col("chars") >= (edits + 1) * CHARS_PER_EDIT), F.transform(
+        starts, lambda at: F.xxhash64(*(F.get("words", at + n) for n in range(RUN_WORDS)))))
+    none = F.array().cast("array<bigint>")
+    short = F.when((F.col("chars") >= least_chars) & (F.size("words") < enough),
+                   segment_keys(F.col("line"), F.col("chars"), edits, least_chars))
+    # up to the first length with more edits, as a short line may be a copy of one
+    shorter = F.when(F.lit(least_chars > CHARS_PER_EDIT) & F.col("chars").between(CHARS_PER_EDIT, least_chars),
+                     segment_keys(F.col("line"), F.col("chars"), 1, CHARS_PER_EDIT))
+    keyed = hashed.withColumn("runs", runs).select("id", "chars", F.array_distinct(F.array_compact(F.concat(
+        F.coalesce(F.when(F.col("runs").isNotNull(), run_keys(F.col("words"), F.col("runs"))), none),
+        F.coalesce(short, none), F.coalesce(shorter, none)))).alias("keys"))
+    return keyed.groupBy("id").agg(F.first("chars").alias("chars"), F.first("keys").alias("keys"))
 
 
 def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
@@ -85,15 +114,14 @@ def without_common_ends(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.drop("shared")
 
 
-def most_pieces_kept(a: Column, b: Column, edits: Column | int, pieces: int = 16) -> Column:
-    """A quick test that every pair within ``edits`` edits passes.
-
-    Cut ``a`` into ``pieces`` parts: an edit spoils at most one, so all but ``edits`` of them
-    must occur in ``b``.
-    """
-    size = F.ceil(F.length(a) / pieces).cast("int")
-    kept = sum(F.contains(b, F.substring(a, size * i + 1, size)).cast("int") for i in range(pieces))
-    return kept >= pieces - edits
+def near_pairs(pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose lines ``line_a`` and ``line_b`` are within ``allowed`` edits of each other."""
+    near = within_edits(F.col("line_a"), F.col("line_b"), F.col("allowed"))
+    size = F.greatest(F.length("line_a"), F.length("line_b"))
+    # The work grows with the length times the edits: in long lines, only what differs is compared.
+    # Stored, or the filter would be moved below and cut the ends again for each use of a line.
+    long = checkpointed(without_common_ends(pairs.where(size > LONG_CHARS), "line_a", "line_b"))
+    return pairs.where((size <= LONG_CHARS) & near).select("a", "b").union(long.where(near).select("a", "b"))
 
 
 def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS,
@@ -119,17 +147,13 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     lines = lines.withColumn("id", F.xxhash64("line"))
     places = checkpointed(lines.select("doc_id", "row", "line_no", "id"))
 
-    sized = lines.select("id", "line", F.length("line").alias("chars"))
-    probes = (segment_probes(sized.where(F.col("chars") >= least_chars), edits, least_chars)
-              .union(run_probes(sized.where(F.col("chars") >= (edits + 1) * CHARS_PER_EDIT))))
-    if least_chars > CHARS_PER_EDIT:
-        # up to the first length with more edits, as a short line may be a copy of one
-        short = sized.where(F.col("chars").between(CHARS_PER_EDIT, least_chars))
-        probes = probes.union(segment_probes(short, 1, CHARS_PER_EDIT))
-    # few probes meet another line: find their keys by sums alone, then join only those
-    shared = (probes.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("own").alias("own"))
-              .where("own and least <> most").select("key"))
-    met = checkpointed(semi_join(probes, shared, "key").distinct())
+    keyed = checkpointed(line_keys(lines, edits, least_chars))
+    probes = (keyed.select("id", "chars", F.explode("keys").alias("key"))
+              .select("id", "chars", F.col("key").bitwiseAND(F.lit(-2)).alias("key"), (F.col("key") % 2 != 0).alias("own")))
+    # few probes meet another line: find their keys by counts alone, then join only those
+    shared = (probes.groupBy("key").agg(F.count(F.lit(1)).alias("lines"), F.max("own").alias("own"))
+              .where("own and lines > 1").select("key"))
+    met = checkpointed(semi_join(probes, shared, "key", MOST_SHARED_KEYS))
     one = met.where("own").select("key", F.col("id").alias("a"), F.col("chars").alias("chars_a"))
     other = met.select("key", F.col("id").alias("b"), F.col("chars").alias("chars_b"), F.col("own").alias("own_b"))
     near_size = F.abs(F.col("chars_a") - F.col("chars_b")) <= F.greatest(
@@ -145,11 +169,8 @@ def near_equal_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEA
     likely = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
               .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
               .withColumn("allowed", allowed)
-              .where(F.abs(F.length("line_a") - F.length("line_b")) <= F.col("allowed"))
-              .where(most_pieces_kept(F.col("line_a"), F.col("line_b"), F.col("allowed"))))
-    # stored, or the filter would be moved below and cut the ends again for each use of a line
-    cut = checkpointed(without_common_ends(likely, "line_a", "line_b"))
-    links = checkpointed(cut.where(within_edits(F.col("line_a"), F.col("line_b"), F.col("allowed"))).select("a", "b"))
+              .where(F.abs(F.length("line_a") - F.length("line_b")) <= F.col("allowed")))
+    links = checkpointed(near_pairs(likely))
 
     degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links")))
     linked = connected(links).join(degree, F.col("node") == F.col("id")).select("id", "component", "links")

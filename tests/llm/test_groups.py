@@ -115,7 +115,7 @@ def edited(text: str, times: int) -> str:
     return text
 
 
-def test_bit_parallel_distance(spark):
+def test_bounded_distance(spark):
     random.seed(11)
     pairs = [("", ""), ("", "ab"), ("abc", ""), ("a", "b")]
     for _ in range(300):
@@ -194,6 +194,19 @@ def test_short_lines_link_within_one_edit(spark):
     assert len(set(classes.values())) == 6
 
 
+def test_two_edits_are_found_where_words_take_over_from_segments(spark):
+    random.seed(15)
+    lines = []
+    for size in range(28, 44):
+        line = " ".join("".join(random.choices("abcdefgh", k=random.randrange(1, 5))) for _ in range(size))
+        lines += [line, edited(line, 2), line.replace(" ", "", 2), line[:20] + " " + line[20:70] + " " + line[70:]]
+    rows = line_dedup.near_equal_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    classes = {r.line_no: r.class_id for r in rows}
+    for at in range(0, len(lines), 4):
+        assert len({classes[at + n] for n in range(4)}) == 1
+    assert len(set(classes.values())) == len(lines) // 4
+
+
 @pytest.mark.parametrize(("per_range", "samples"), [(250_000, 64), (50, 1)])
 def test_shards_hold_nearly_equal_bytes(spark, per_range, samples):
     random.seed(17)
