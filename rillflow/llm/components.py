@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.llm.common import checkpointed
+from rillflow.llm.common import checkpointed, join_spread
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        # the smallest node of a large group has most of its links
+        large = (join_spread(both.where("b > a"), least, "a", "b")
+                 .select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = (large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .union(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct())

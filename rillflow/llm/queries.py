@@ -53,12 +53,12 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subword_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each document encodes to sentence pieces, and digests of its ids and of the text decoded again."""
+    """How each document encodes to sentence pieces: digests of ids and decoded text, and each piece's original bytes."""
     encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "begins", "ends")
 
 
 def fold(id_col: str, folds: int) -> Column:
