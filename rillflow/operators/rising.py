@@ -8,17 +8,17 @@ Per sensor, in arrival order, with time ``t = arrival_ts``:
 * an equal value changes nothing; deadlines still pending at the end fire.
 
 Each deadline depends on the previous one, so no fixed window frame
-expresses it. But the state is empty at every fall, and at any reading a
-second or more after the sensor's last strict rise (a deadline fires within
-a second of the rise that set it). The readings are cut into chunks at those points with bucketed
-prefix scans; each chunk also receives the first reading of the next chunk
-(its end time) and is walked independently. Chunks are spread over tasks by
-hash, so a hot sensor does not land in one task; inside a task, a
-``mapInPandas`` walker streams over the sorted chunks with constant memory.
+expresses it. The readings are sorted once, by sensor and arrival, into
+slices of nearly equal size, so a hot sensor is spread over tasks, and each
+slice is walked with constant memory. Only the first sensor of a slice may go
+on from the slice before. Its state is known again at the first fall, and at the
+first reading a second or more after the last rise (a deadline fires within
+a second of the rise that set it). The few readings until then are walked
+afterwards, from the state in which the slice before ended.
 
 The *literal* form keeps timers after a fall, counts a previous 0.0 as no
 reading, and lets any firing clear the recorded deadline. Its state survives
-falls, so its chunks are cut only a second or more after the last rise.
+falls, so it is known again only a second or more after the last rise.
 """
 
 from __future__ import annotations
@@ -27,215 +27,183 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.scan import Running, bucket_bounds, prefix_scan
+from rillflow.session import shared_dir
 
 SECOND_US = 1_000_000
 
 
-class _Chunk:
-    """Walk state of one chunk: the pending deadline(s) and the last temperature."""
+class _Sensor:
+    """Walk state of one sensor: the pending deadline(s) and the last temperature."""
 
-    def __init__(self, literal: bool):
+    def __init__(self, literal: bool, last: float | None = None, pending: int | None = None, timers=()):
         self.literal = literal
-        self.pending = None      # default form: the one pending deadline
-        self.timers = []         # literal form: every timer still to fire
-        self.recorded = None     # literal form: the deadline recorded as pending
-        self.last = None
-        self.last_t = None
-        self.last_rise_t = None
-
-    def reading(self, t: int, x: float, prev: float, out: list) -> None:
-        if self.last is not None:
-            prev = self.last
+        self.last = last
+        self.pending = pending       # literal form: the deadline recorded as pending
+        self.timers = list(timers)   # literal form: every timer still to fire
+
+    def reading(self, t: int, x: float) -> list[int]:
+        """Take the next reading and return the deadlines that fire before it."""
+        prev, self.last = self.last, x
         if self.literal:
             due = [d for d in self.timers if d <= t]
             if due:
-                out.extend(due)
                 self.timers = [d for d in self.timers if d > t]
-                self.recorded = None
-            if prev is None or prev != prev:
-                prev = 0.0
-            if prev == 0.0 or x < prev:
-                self.recorded = None
-            elif x > prev and self.recorded is None:
-                self.recorded = t + SECOND_US
-                self.timers.append(self.recorded)
-            if prev != 0.0 and x > prev:
-                self.last_rise_t = t
-        else:
-            if self.pending is not None and self.pending <= t:
-                out.append(self.pending)
                 self.pending = None
-            if prev is None or prev != prev or x < prev:
+            if not prev or x < prev:
                 self.pending = None
             elif x > prev and self.pending is None:
                 self.pending = t + SECOND_US
-            if prev is not None and prev == prev and x > prev:
-                self.last_rise_t = t
-        self.last, self.last_t = x, t
-
-    def finish(self, end_t: int | None, out: list) -> None:
-        """Fire what is due by the next chunk's first reading (or by end of input)."""
+                self.timers.append(self.pending)
+            return due
+        due = []
+        if self.pending is not None and self.pending <= t:
+            due = [self.pending]
+            self.pending = None
+        if prev is None or x < prev:
+            self.pending = None
+        elif x > prev and self.pending is None:
+            self.pending = t + SECOND_US
+        return due
+
+    def finish(self, end_t: int | None = None) -> list[int]:
+        """What is still due by the reading that clears all deadlines, or by the end of input."""
         if self.literal:
-            out.extend(self.timers)
-            self.timers = []
-        elif self.pending is not None and (end_t is None or self.pending <= end_t):
-            out.append(self.pending)
-        self.pending = None
+            return self.timers
+        return [self.pending] if self.pending is not None and (end_t is None or self.pending <= end_t) else []
 
 
-_STATE_OUT = ("kind string, sensor_id string, alert_us bigint, "
-              "last_temp double, last_t_us bigint, pending_us bigint, last_rise_us bigint")
+# What a walk gives. ``alert``: t_us is its time. ``state``: where a sensor stands after its last reading.
+# Of a slice's border: ``open`` readings before its state is known, the reading ``shut`` that
+# makes it known, and the state its last sensor ``left``, which may share the seq of the one before.
+_WALKED = ("kind string, sensor_id string, seq bigint, t_us bigint, temperature double, pending_us bigint, "
+           "timers array<bigint>")
+_BORDER = ("open", "shut", "left")
 
 
-def _walker(literal: bool, carry: bool = False):
-    """Walk sorted chunks batch by batch.
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    kind, sensor, seq, t, x, pending, timers = zip(*rows) if rows else [()] * 7
+    return pd.DataFrame({
+        "kind": pd.Series(kind, dtype=object), "sensor_id": pd.Series(sensor, dtype=object),
+        "seq": pd.Series(seq, dtype="Int64"), "t_us": pd.Series(t, dtype="Int64"),
+        "temperature": pd.Series(x, dtype="float64"), "pending_us": pd.Series(pending, dtype="Int64"),
+        "timers": pd.Series(timers, dtype=object)})
+
+
+def _alerts(sensor: str, due: list[int]) -> list[tuple]:
+    return [("alert", sensor, None, d, None, None, None) for d in due]
 
-    With ``carry``, a sensor's last chunk is not finished (more readings may
-    follow in a later micro-batch); its state is emitted as a ``state`` row,
-    and rows with ``is_state`` seed a chunk with state carried in.
-    """
-    def rows_of(alerts, sensors, states):
-        return pd.DataFrame({
-            "kind": pd.Series(["alert"] * len(alerts) + ["state"] * len(states), dtype=object),
-            "sensor_id": pd.Series(sensors + [st[0] for st in states], dtype=object),
-            "alert_us": pd.Series(alerts + [None] * len(states), dtype="Int64"),
-            "last_temp": pd.Series([None] * len(alerts) + [st[1] for st in states], dtype="float64"),
-            "last_t_us": pd.Series([None] * len(alerts) + [st[2] for st in states], dtype="Int64"),
-            "pending_us": pd.Series([None] * len(alerts) + [st[3] for st in states], dtype="Int64"),
-            "last_rise_us": pd.Series([None] * len(alerts) + [st[4] for st in states], dtype="Int64"),
-        })
 
+def _ended(sensor: str, state: _Sensor, carry: bool) -> list[tuple]:
+    """What a sensor without further readings gives: with ``carry`` its state, as more may follow in a later batch."""
+    if carry:
+        return [("state", sensor, None, None, state.last, state.pending, None)]
+    return _alerts(sensor, state.finish())
+
+
+def _slice_walker(literal: bool, carry: bool):
+    """Walk one slice, sorted by sensor and arrival; copies of a reading count once."""
     def walk(batches):
-        key, chunk, done = None, None, True
+        sensor = last_seq = state = last = rise_t = None
+        for pdf in batches:
+            out = []
+            carried = pdf["carried"].tolist() if carry else [False] * len(pdf)
+            pending = pdf["pending_us"].tolist() if carry else carried
+            for name, seq, t, x, known, due in zip(pdf["sensor_id"].tolist(), pdf["seq"].tolist(), pdf["t_us"].tolist(),
+                                                   pdf["temperature"].tolist(), carried, pending):
+                if name != sensor:
+                    if state is not None:
+                        out += _ended(sensor, state, carry)
+                    # the first sensor may have begun in the slice before
+                    state = None if sensor is None else _Sensor(literal)
+                    sensor, last = name, None
+                elif seq == last_seq:
+                    continue
+                last_seq = seq
+                if known:
+                    state = _Sensor(literal, x, None if due != due or due is None else int(due))
+                elif state is not None:
+                    fired = state.reading(t, x)
+                    if fired:
+                        out += _alerts(name, fired)
+                elif last is not None and (t - rise_t >= SECOND_US or (x < last and not literal)):
+                    out.append(("shut", name, seq, t, x, None, None))
+                    state = _Sensor(literal, last)
+                    state.reading(t, x)
+                else:
+                    out.append(("open", name, seq, t, x, None, None))
+                    if last is None or x > last:
+                        rise_t = t
+                    last = x
+            yield _frame(out)
+        if state is not None:
+            yield _frame([("left", sensor, last_seq, None, state.last, state.pending, state.timers)])
+    return walk
 
-        def close(sensors, alerts, states):
-            if carry:
-                states.append((key[0], chunk.last, chunk.last_t, chunk.pending, chunk.last_rise_t))
-            else:
-                out = []
-                chunk.finish(None, out)
-                alerts.extend(out)
-                sensors.extend([key[0]] * len(out))
 
+def _border_walker(literal: bool, carry: bool):
+    """Walk what lies at the borders of slices, sorted by sensor and arrival."""
+    def walk(batches):
+        sensor = state = None
         for pdf in batches:
-            sensors, alerts, states = [], [], []
-            names = ["sensor_id", "chunk", "t_us", "temperature", "prev_temp", "is_end", "is_state",
-                     "pending_us", "rise_before"]
-            cols = [pdf[c].tolist() if c in pdf else [None] * len(pdf) for c in names]
-            for sensor, cid, t, x, prev, is_end, is_state, pending, rise_before in zip(*cols):
-                if (sensor, cid) != key:
-                    if not done:
-                        close(sensors, alerts, states)
-                    key, chunk, done = (sensor, cid), _Chunk(literal), False
-                    if rise_before is not None and rise_before == rise_before:
-                        chunk.last_rise_t = int(rise_before)
-                out = []
-                if is_state:
-                    chunk.last, chunk.last_t = x, t
-                    chunk.pending = None if pending is None or pending != pending else int(pending)
-                elif is_end:
-                    chunk.finish(t, out)
-                    done = True
-                elif not done:
-                    chunk.reading(t, x, prev, out)
-                alerts.extend(out)
-                sensors.extend([sensor] * len(out))
-            yield rows_of(alerts, sensors, states)
-        if not done:
-            sensors, alerts, states = [], [], []
-            close(sensors, alerts, states)
-            yield rows_of(alerts, sensors, states)
+            out = []
+            for kind, name, seq, t, x, pending, timers in zip(*(pdf[c].tolist() for c in pdf)):
+                if name != sensor:
+                    if state is not None:
+                        out += _ended(sensor, state, carry)
+                    sensor, state = name, _Sensor(literal)
+                if kind == "open":
+                    out += _alerts(name, state.reading(int(t), x))
+                elif kind == "shut":
+                    out += _alerts(name, state.finish(int(t)))
+                    state = None  # the slice went on from here
+                else:
+                    state = _Sensor(literal, x, None if pending != pending or pending is None else int(pending), timers)
+            yield _frame(out)
+        if state is not None:
+            yield _frame(_ended(sensor, state, carry))
     return walk
 
 
-def chunk_readings(readings: DataFrame, literal: bool = False, carried: DataFrame | None = None,
-                   state_seq: int = 0, **scan) -> DataFrame:
-    """Readings tagged with the chunk they are walked in, plus each chunk's end row.
+def _walked(rows: DataFrame, literal: bool, carry: bool) -> DataFrame:
+    """Alerts of all ``rows`` (``sensor_id, seq, t_us, temperature``) and, with ``carry``, each sensor's state."""
+    shared_dir(rows.sparkSession)
+    order = ["sensor_id", "seq"]
+    # stored, as other borders would be drawn if it were computed again; few of the readings are left in it
+    slices = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+              .mapInPandas(_slice_walker(literal, carry), _WALKED).checkpoint())
+    at_border = F.col("kind").isin(*_BORDER)
+    borders = (slices.where(at_border).repartition("sensor_id")
+               .sortWithinPartitions(*order, F.col("kind") == "left")
+               .mapInPandas(_border_walker(literal, carry), _WALKED))
+    return slices.where(~at_border).union(borders)
+
+
+def _timed(readings: DataFrame) -> DataFrame:
+    return readings.select("sensor_id", "seq", F.unix_micros("arrival_ts").alias("t_us"), "temperature")
+
+
+def _alert_times(walked: DataFrame) -> DataFrame:
+    return walked.where(F.col("kind") == "alert").select("sensor_id", F.timestamp_micros("t_us").alias("alert_ts"))
 
-    ``readings`` needs ``sensor_id, seq, temperature, arrival_ts``. Output
-    columns: ``sensor_id, chunk, seq, t_us, temperature, prev_temp, is_end,
-    is_state, pending_us, rise_before``. ``carried`` (``sensor_id, last_temp,
-    last_t_us, pending_us, last_rise_us``) seeds each sensor with state from earlier batches; those
-    rows take ``seq = state_seq``, which must precede every reading.
+
+def rising_alerts(readings: DataFrame, literal: bool = False) -> DataFrame:
+    """Alerts ``sensor_id, alert_ts`` for readings with a sensor and a temperature, in arrival order.
+
+    Rows of a sensor that are equal in ``seq`` are copies and count once.
     """
-    base = readings.select("sensor_id", "seq", "temperature",
-                           F.unix_micros("arrival_ts").alias("t_us"),
-                           F.lit(False).alias("is_state"), F.lit(None).cast("bigint").alias("pending_us"),
-                           F.lit(None).cast("bigint").alias("rise_seed"))
-    if carried is not None:
-        base = base.unionByName(carried.select(
-            "sensor_id", F.lit(state_seq).cast("bigint").alias("seq"),
-            F.col("last_temp").alias("temperature"), F.col("last_t_us").alias("t_us"),
-            F.lit(True).alias("is_state"), "pending_us", F.col("last_rise_us").alias("rise_seed")))
-    if "bounds" not in scan:
-        # one range cut of seq serves all three scans below
-        scan = {**scan, "bounds": bucket_bounds(base, "seq", scan.get("rows_per_bucket"))}
-    lagged = prefix_scan(base, ["seq"], [Running("prev_temp", "last", F.col("temperature"))],
-                         by=["sensor_id"], inclusive=False, reuse_input=True, **scan)
-    # A deadline fires within a second of the rise that set it, so a reading a
-    # second or more after the last strict rise starts with nothing pending
-    # (and, in the literal form, no timers left). Carried state rows bring the
-    # time of the sensor's last rise from earlier batches.
-    if literal:
-        rise = (F.col("temperature") > F.col("prev_temp")) & (F.col("prev_temp") != 0.0)
-    else:
-        rise = F.col("temperature") > F.col("prev_temp")
-    rise_t = F.when(F.col("is_state"), F.col("rise_seed")).when(rise, F.col("t_us"))
-    lagged = prefix_scan(lagged.withColumn("_rise_t", rise_t), ["seq"],
-                         [Running("last_rise_t", "last", F.col("_rise_t"))],
-                         by=["sensor_id"], inclusive=False, reuse_input=True, **scan)
-    settled = F.col("last_rise_t").isNull() | ((F.col("t_us") - F.col("last_rise_t")) >= SECOND_US)
-    start = F.col("prev_temp").isNull() | settled
-    if not literal:
-        start = start | (F.col("temperature") < F.col("prev_temp"))
-    flagged = lagged.withColumn("start", F.coalesce(start, F.lit(True)))
-    start_seq = F.when(F.col("start"), F.col("seq"))
-    chunked = prefix_scan(flagged, ["seq"], [Running("chunk", "last", start_seq),
-                                             Running("before", "last", start_seq, inclusive=False)],
-                          by=["sensor_id"], inclusive=True, reuse_input=True, **scan)
-    # the first reading of each chunk also ends the chunk before it
-    ends = (chunked.where(F.col("start") & F.col("before").isNotNull())
-            .select("sensor_id", F.col("before").alias("chunk"), "seq", "t_us", "temperature",
-                    "prev_temp", F.lit(True).alias("is_end"), F.lit(False).alias("is_state"),
-                    F.lit(None).cast("bigint").alias("pending_us"),
-                    F.lit(None).cast("bigint").alias("rise_before")))
-    # the last rise before each row (for a state row, the one it carries)
-    rise_before = F.when(F.col("is_state"), F.col("rise_seed")).otherwise(F.col("last_rise_t"))
-    body = chunked.select("sensor_id", "chunk", "seq", "t_us", "temperature", "prev_temp",
-                          F.lit(False).alias("is_end"), "is_state", "pending_us",
-                          rise_before.alias("rise_before"))
-    return body.unionByName(ends)
-
-
-def _walk_chunks(chunks: DataFrame, literal: bool, carry: bool) -> DataFrame:
-    # Whole chunks per task, each in arrival order; the walker streams over
-    # Arrow batches with one chunk's state at a time, so memory stays flat.
-    ordered = (chunks.repartition("sensor_id", "chunk")
-               .sortWithinPartitions("sensor_id", "chunk", "seq", "is_end"))
-    return ordered.mapInPandas(_walker(literal, carry), _STATE_OUT)
-
-
-def rising_alerts(readings: DataFrame, literal: bool = False, **scan) -> DataFrame:
-    """Alerts ``sensor_id, alert_ts`` for valid readings in arrival order."""
-    walked = _walk_chunks(chunk_readings(readings, literal=literal, **scan), literal, carry=False)
-    return (walked.where(F.col("kind") == "alert")
-            .select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
-            .dropDuplicates(["sensor_id", "alert_ts"]))
-
-
-def rising_alerts_step(readings: DataFrame, carried: DataFrame, **scan) -> tuple[DataFrame, DataFrame]:
+    return _alert_times(_walked(_timed(readings), literal, carry=False)).dropDuplicates(["sensor_id", "alert_ts"])
+
+
+def rising_alerts_step(readings: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One micro-batch of the rising alert: alerts so far, and each sensor's state to carry.
 
-    State per sensor is ``last_temp, last_t_us, pending_us, last_rise_us``; pending
-    deadlines fire in a later batch (or at the end of input).
+    State per sensor is ``last_temp, pending_us``; pending deadlines fire in a
+    later batch (or at the end of input).
     """
-    first = readings.agg(F.min("seq")).first()[0]
-    state_seq = (first if first is not None else 0) - 1
-    walked = _walk_chunks(chunk_readings(readings, carried=carried, state_seq=state_seq, **scan),
-                          False, carry=True)
-    alerts = walked.where(F.col("kind") == "alert").select(
-        "sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
-    state = walked.where(F.col("kind") == "state").select(
-        "sensor_id", "last_temp", "last_t_us", "pending_us", "last_rise_us")
-    return alerts, state
+    # a carried state comes before every reading of its sensor
+    states = carried.select("sensor_id", F.lit(-(1 << 63)).alias("seq"), F.lit(0).cast("bigint").alias("t_us"),
+                            F.col("last_temp").alias("temperature"), F.lit(True).alias("carried"), "pending_us")
+    rows = _timed(readings).select("*", F.lit(False).alias("carried"), F.lit(None).cast("bigint").alias("pending_us"))
+    walked = _walked(rows.unionByName(states), literal=False, carry=True)
+    state = walked.where(F.col("kind") == "state").select("sensor_id", F.col("temperature").alias("last_temp"), "pending_us")
+    return _alert_times(walked), state

@@ -10,7 +10,7 @@ from rillflow.operators.rising import rising_alerts
 from rillflow.operators.rows import threshold_routes
 from rillflow.operators.running import running_max
 from rillflow.operators.scan import Running, prefix_scan
-from rillflow.operators.validate import keyed_numeric_readings, valid_readings, valid_temperature, valid_text_readings
+from rillflow.operators.validate import valid_readings, valid_temperature, valid_text_readings
 from rillflow.plans.output import output_dir, write_table
 from rillflow.plans.sql_parts import VALID_READINGS, VALID_TEXT_READINGS
 from rillflow.sources import read_feed
@@ -198,7 +198,9 @@ def approx_window_median_temperature(spark: SparkSession, data_dir: str) -> Data
 
 
 def _rising_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_numeric_readings(read_feed(spark, data_dir, "readings"))
+    """Readings with a key and a numeric temperature, with re-delivered copies: the alerts skip them."""
+    return read_feed(spark, data_dir, "readings").where(
+        F.col("sensor_id").isNotNull() & valid_temperature(F.col("temperature")))
 
 
 def rising_temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from rillflow.operators.rising import rising_alerts_step
 from rillflow.operators.rows import threshold_routes
 from rillflow.operators.running import running_count, running_max
 from rillflow.operators.validate import (keyed_numeric_readings, parse_events, split_event_lines,
-                                         split_readings, valid_readings)
+                                         split_readings, valid_readings, valid_temperature)
 from rillflow.plans.readings import HOT_SENSOR, latest_state, merge_latest_state
 from rillflow.plans.words import tokens
 from rillflow.session import job_dir
@@ -55,7 +55,7 @@ REVISIONS = ("key string, window_start_ms bigint, window_end_ms bigint, revision
              "events bigint, is_update boolean")
 PENDING_TIMERS = "key string, deadline_ms bigint"
 FIRINGS = "key string, deadline_ms bigint, fire_pos bigint"
-RISING_STATE = "sensor_id string, last_temp double, last_t_us bigint, pending_us bigint, last_rise_us bigint"
+RISING_STATE = "sensor_id string, last_temp double, pending_us bigint"
 ALERTS = "sensor_id string, alert_ts timestamp"
 TEXT_ROW = ("seq bigint, sensor_id string, reading_time string, temperature double, "
             "arrival_ts timestamp, level string, _input string")
@@ -488,7 +488,8 @@ def stream_rising_alerts(spark: SparkSession, data_dir: str, per_feed_folders: b
     source = stream_feed(spark, data_dir, "readings", per_feed_folders, max_files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = keyed_numeric_readings(batch).select("sensor_id", "seq", "temperature", "arrival_ts").persist()
+        rows = batch.where(F.col("sensor_id").isNotNull() & valid_temperature(F.col("temperature"))).select(
+            "sensor_id", "seq", "temperature", "arrival_ts").persist()
         carried = store.state("sensors", batch_id, RISING_STATE)
         alerts, state = rising_alerts_step(rows, carried)
         store.write("alerts", batch_id, alerts)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from rillflow.operators.rising import rising_alerts, rising_alerts_step
 from rillflow.plans import events, readings, words
 from rillflow.sources.feeds import feed_path
 from tests.conftest import data_root
@@ -116,6 +118,63 @@ def test_rising_alerts_match_simulation(spark, which, literal):
     assert_same_rows(actual, expected)
 
 
+@pytest.fixture()
+def many_slices(spark):
+    """Small tables are spread over many tasks, as large ones are."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def made_up_readings(rows: int, seed: int) -> pd.DataFrame:
+    """Readings made up for the test: few values, so they often stay equal; one sensor has most; some rows come twice."""
+    rng = random.Random(seed)
+    t, out = pd.Timestamp("2024-01-01"), []
+    for seq in range(rows):
+        t += pd.Timedelta(milliseconds=rng.choice([0, 20, 90, 250, 1100]))
+        rising = float(seq) if 200 < seq < 320 else float(rng.randrange(4))
+        out += [(seq, rng.choice(["a", "a", "a", "a", "b", "c"]), rising, t)] * rng.choice([1, 1, 1, 2])
+    return pd.DataFrame(out, columns=["seq", "sensor_id", "temperature", "arrival_ts"])
+
+
+@pytest.mark.parametrize("literal", [False, True])
+def test_rising_alerts_across_slices_without_storing_the_readings(spark, many_slices, monkeypatch, literal):
+    table, stored = made_up_readings(900, 7), []
+    rows = spark.createDataFrame(table).persist()
+    checkpoint = type(rows).checkpoint
+
+    def counted(df, *args):
+        kept = checkpoint(df, *args)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(rows), "checkpoint", counted)
+    got = rising_alerts(rows.dropDuplicates(["seq"]), literal).selectExpr("sensor_id", "unix_micros(alert_ts) AS alert_us")
+    assert_same_rows(got.toPandas(), simulate_rising(table, literal))
+    assert_same_rows(rising_alerts(rows, literal).selectExpr("sensor_id", "unix_micros(alert_ts) AS alert_us").toPandas(),
+                     simulate_rising(table, literal))
+    assert sum(stored) < 2 * len(table)
+
+
+def test_rising_alerts_in_batches_across_slices(spark, many_slices):
+    table = made_up_readings(900, 8)
+    state = spark.createDataFrame([], "sensor_id string, last_temp double, pending_us bigint")
+    alerts = []
+    for low, high in ((0, 250), (250, 270), (270, 900)):
+        batch = spark.createDataFrame(table[table.seq.between(low, high - 1)])
+        fired, after = rising_alerts_step(batch, state)
+        alerts += [(r.sensor_id, r.alert_us) for r in fired.selectExpr("sensor_id", "unix_micros(alert_ts) AS alert_us").collect()]
+        rows = after.collect()
+        assert len(rows) == len({r.sensor_id for r in rows})
+        state = spark.createDataFrame(rows, after.schema)
+    alerts += [(r.sensor_id, r.pending_us) for r in rows if r.pending_us is not None]
+    assert_same_rows(pd.DataFrame(sorted(alerts), columns=["sensor_id", "alert_us"]), simulate_rising(table))
+
+
 def test_rising_alert_counts_agree_with_alerts(spark, small_dir):
     alerts = readings.rising_temperature_alerts(spark, small_dir).toPandas()
     counts = readings.rising_alert_counts(spark, small_dir).toPandas().set_index("sensor_id")
