@@ -16,4 +16,4 @@ Subpackages:
   restarts, with per-batch state carried in the shared checkpoint folder.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -7,6 +7,8 @@ from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
 
+import pandas as pd
+
 from rillflow.operators.validate import parse_events
 from rillflow.sources import read_feed
 from rillflow.sources.feeds import read_text_lines
@@ -95,3 +97,77 @@ def test_timers_fire_while_no_line_comes(spark, scratch_dir):
         query.stop()
     notices = live.arrival_notices(spark, root).collect()
     assert [(n.key, (n.fire_ts - arrived).total_seconds()) for n in notices] == [("k", 10.0)]
+
+
+class CountedState:
+    """Stands in for Spark's keyed state and counts the calls."""
+
+    def __init__(self):
+        self.values, self.timers, self.calls = {}, [], 0
+
+    def getValueState(self, name, schema):
+        return CountedValue(self, name)
+
+    def getMapState(self, name, *schemas):
+        return CountedValue(self, name)
+
+    def registerTimer(self, at_ms):
+        self.calls += 1
+        self.timers.append(at_ms)
+
+
+class CountedValue:
+    def __init__(self, state, name):
+        self.state, self.name = state, name
+
+    def get(self):
+        self.state.calls += 1
+        return self.state.values.get(self.name)
+
+    def update(self, value):
+        self.state.calls += 1
+        self.state.values[self.name] = value
+
+    def clear(self):
+        self.state.calls += 1
+        self.state.values.pop(self.name, None)
+
+    def containsKey(self, key):
+        self.state.calls += 1
+        return key in self.state.values
+
+    def updateValue(self, key, value):
+        self.state.calls += 1
+        self.state.values[key] = value
+
+
+class Clock:
+    def __init__(self, now_ms):
+        self.now_ms = now_ms
+
+    def getCurrentProcessingTimeInMs(self):
+        return self.now_ms
+
+
+def test_timers_of_a_frequent_key_cost_few_state_calls():
+    state, timers = CountedState(), live.ArrivalTimers()
+    timers.init(state)
+
+    def taken(instants, now_ms):
+        return [i for part in timers.handleInputRows(("k",), iter([pd.DataFrame({"fire_us": instants})]), Clock(now_ms))
+                for i in part.fire_us]
+
+    def expired(now_ms):
+        return [i for part in timers.handleExpiredTimer(("k",), Clock(now_ms), None) for i in part.fire_us]
+
+    instants = [n * 1500 for n in range(1, 2001)]
+    assert taken(instants + instants[:5], 1500) == instants[:1000]
+    assert state.timers == [1502]
+    assert state.calls < 10
+    # a second line of the instant fired last, and one of an instant that waits
+    assert taken([instants[999], instants[-1], instants[-1] + 1], 1501) == []
+    assert expired(1502) == [instants[1000]]
+    assert expired(3000) == instants[1001:]
+    assert state.timers == [1502, 1503, 3001]
+    assert expired(3001) == [instants[-1] + 1]
+    assert expired(3002) == []
