@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.operators.scan import Running, prefix_scan
@@ -38,6 +38,43 @@ def level_alerts(readings: DataFrame, levels: DataFrame, initial_level: str | No
 
 # Order of gate events at one instant: closes, then opens, then readings.
 CLOSE, OPEN, READING = 0, 1, 2
+# Stretches of time in which a sensor's gate may be open are told apart this finely.
+STRETCHES = 250
+# sensors whose stretches may be sent to every executor
+MOST_SENSORS = 500_000
+
+
+def near_commands(readings: DataFrame, commands: DataFrame, initial: DataFrame | None = None,
+                  most_sensors: int = MOST_SENSORS) -> DataFrame:
+    """``readings`` without most of those that meet a closed gate in ``timed_gate`` or ``gate_openings``.
+
+    A gate is never open for longer than the command that opened it lasts. The
+    time of the commands is cut into stretches, and readings in a stretch that no command of
+    their sensor reaches are left out before anything is sorted or shuffled. All
+    readings stay if commands name more than ``most_sensors`` sensors.
+    ``initial`` is that of ``timed_gate``.
+    """
+    opens = F.unix_micros("arrival_ts")
+    spans = commands.select("sensor_id", opens.alias("start"), (opens + F.col("duration_ms") * 1000).alias("end"))
+    if initial is not None:
+        opened, closed = (F.max(F.when(F.col("is_open") == state, F.col("t_us"))) for state in (True, False))
+        spans = spans.union(initial.groupBy("sensor_id").agg(F.min("t_us"), F.when(opened < closed, closed)))
+    first, last, sensors = spans.agg(F.min("start"), F.max("start"), F.approx_count_distinct("sensor_id")).first()
+    if first is None or sensors > most_sensors:
+        return readings
+    width = (last - first) // STRETCHES + 1
+
+    def stretch(t_us: Column) -> Column:
+        inside = F.least(F.greatest(t_us, F.lit(first)), F.lit(last))
+        return F.floor((inside - first) / width).cast("int")
+
+    # without a time, a command comes before all readings; without an end, its gate stays open
+    reached = F.sequence(F.when(F.col("start").isNull(), 0).otherwise(stretch(F.col("start"))),
+                         F.when(F.col("end").isNull(), STRETCHES).otherwise(stretch(F.col("end"))))
+    near = (spans.select("sensor_id", F.explode(reached).alias("stretch"))
+            .groupBy("sensor_id").agg(F.collect_set("stretch").alias("_near")))
+    return (readings.join(F.broadcast(near), "sensor_id")
+            .where(opens.isNull() | F.array_contains("_near", stretch(opens))).select(*readings.columns))
 
 
 def timed_gate(readings: DataFrame, commands: DataFrame, initial: DataFrame | None = None,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.windows import time_window
-from rillflow.operators.control import level_alerts, timed_gate
+from rillflow.operators.control import level_alerts, near_commands, timed_gate
 from rillflow.operators.validate import dedupe_arrivals, valid_temperature, valid_text_readings
 from rillflow.plans.sql_parts import VALID_TEXT_READINGS
 from rillflow.sources import read_feed
@@ -41,12 +41,11 @@ def fire_alert_counts_per_window(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def gate_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Readings with a sensor id and valid commands (duration above 0), once per arrival."""
-    readings = dedupe_arrivals(read_feed(spark, data_dir, "readings")
-                               .where(F.col("sensor_id").isNotNull()))
-    commands = dedupe_arrivals(read_feed(spark, data_dir, "switch_commands").where(
-        F.col("sensor_id").isNotNull() & (F.col("duration_ms") > 0)))
-    return readings, commands
+    """Readings that may find an open gate and valid commands (duration above 0), once per arrival."""
+    commands = read_feed(spark, data_dir, "switch_commands").where(
+        F.col("sensor_id").isNotNull() & (F.col("duration_ms") > 0))
+    readings = near_commands(read_feed(spark, data_dir, "readings").where(F.col("sensor_id").isNotNull()), commands)
+    return dedupe_arrivals(readings), dedupe_arrivals(commands)
 
 
 def timed_switch_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.text import whitespace_tokens
 from rillflow.operators import lateness as L
 from rillflow.operators import timers as T
-from rillflow.operators.control import level_alerts, timed_gate
+from rillflow.operators.control import level_alerts, near_commands, timed_gate
 from rillflow.operators.rising import rising_alerts
 from rillflow.operators.rows import COLOUR_COPIES, replicate_by_value, threshold_routes
 from rillflow.operators.scan import Running, prefix_scan
@@ -129,6 +129,28 @@ def test_timed_gate_every_expiry_closes(spark):
     assert sorted((r.sensor_id, r.s) for r in passed.collect()) == [("sensor_1", 1), ("sensor_1", 9)]
 
 
+def test_readings_far_from_commands_are_left_out_of_the_gate(spark):
+    rng = random.Random(6)
+    commands = spark.createDataFrame(
+        [(n, f"s{rng.randrange(9)}", rng.choice([1000, 10000, 3600000]), _at(rng.randrange(20000))) for n in range(30)]
+        + [(30, "untimed", 1000, None)],
+        "seq bigint, sensor_id string, duration_ms bigint, arrival_ts timestamp")
+    readings = spark.createDataFrame(
+        [(100 + n, f"s{rng.randrange(12)}", _at(rng.randrange(-50, 25000))) for n in range(3000)]
+        + [(5000, "untimed", None), (5001, "untimed", _at(5)), (5002, "held", _at(9000)), (5003, "ends", _at(40))],
+        "seq bigint, sensor_id string, arrival_ts timestamp")
+    start = int(BASE.timestamp()) * 1_000_000
+    initial = spark.createDataFrame([("held", start, 1, 1, True), ("ends", start, 1, 1, True),
+                                     ("ends", start + 50_000_000, 0, 1, False)],
+                                    "sensor_id string, t_us bigint, rank int, seq bigint, is_open boolean")
+    near = near_commands(readings, commands, initial)
+    assert near.count() < 1500
+    passed, expected = ({r.seq for r in timed_gate(rows, commands, initial).collect()} for rows in (near, readings))
+    assert passed == expected and {5000, 5001, 5002, 5003} < passed
+    assert near_commands(readings, commands, most_sensors=3).count() == readings.count()
+    assert near_commands(readings, commands.limit(0)).count() == readings.count()
+
+
 def test_level_alerts_use_latest_earlier_level(spark):
     readings = spark.createDataFrame([(1, "s", 20.0), (3, "s", 21.0), (4, "s", -100.0), (6, "s", 22.0)],
                                      "seq bigint, sensor_id string, temperature double")
