@@ -510,7 +510,7 @@ def _two_inputs(spark, store: BatchStore, root: str, source: DataFrame, inputs:
     """Merge two tagged inputs in seq order, hold rows until both have passed them, then ``process``."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = store.stored("batch", batch_id, batch)
         progress = {r["_input"]: r["max_seq"] for r in
                     store.state("progress", batch_id, INPUT_PROGRESS).collect()}
         held = store.state("held", batch_id, row_schema)
@@ -519,7 +519,6 @@ def _two_inputs(spark, store: BatchStore, root: str, source: DataFrame, inputs:
         store.save_state("held", batch_id, still_held)
         store.save_state("progress", batch_id, spark.createDataFrame(
             [(k, v) for k, v in progress.items()], INPUT_PROGRESS))
-        batch.unpersist()
 
     run_batches(source, step, f"{root}/checkpoint")
     # end of input: release everything still held, against the latest state

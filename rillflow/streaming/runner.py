@@ -107,6 +107,16 @@ class BatchStore:
         version = self.spark.read.schema(full).parquet(self._slot(name, latest))
         return version.where(~F.col("_marker")).drop("_marker", "batch")
 
+    def stored(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
+        """``df`` written once and read back, in place of the rows of the batch before the last.
+
+        A batch may be read several times. Each time, a streamed one would pass through
+        de-duplication and its state again.
+        """
+        path = self._slot(name, batch_id)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _slot(self, name: str, batch_id: int) -> str:
         return f"{self.root}/state/{name}/slot={batch_id % STATE_VERSIONS}"
 

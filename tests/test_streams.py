@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rillflow.plans import control, events, ingest, pairs, readings, words
 from rillflow.sources.feeds import FEED_SCHEMAS, feed_path
@@ -94,6 +95,13 @@ def test_stream_equals_table(spark, small_dir, scratch_dir, stream_job, table_jo
     assert_same_rows(got, expected, list(expected.columns))
 
 
+def test_a_stored_batch_is_read_from_files(spark, scratch_dir):
+    store = BatchStore(spark, scratch_dir)
+    for batch_id in range(3):
+        rows = store.stored("batch", batch_id, spark.range(batch_id, 5).withColumn("name", F.lit(None).cast("string")))
+        assert rows.inputFiles() and sorted(r.id for r in rows.collect()) == list(range(batch_id, 5))
+
+
 TRICKY = {"stream_fire_alerts", "stream_timed_gate", "stream_gated_window_avg", "stream_two_feed_watermark", "stream_window_revisions",
           "stream_event_timers", "stream_rising_alerts", "stream_hot_sensor_window_min_max",
           "stream_running_word_count", "stream_pair_with_first_per_key", "stream_processing_time_timers"}
