@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.windows import later_ms, time_window
 from rillflow.operators import lateness as L
 from rillflow.operators import timers as T
-from rillflow.operators.control import level_alerts, timed_gate, CLOSE, OPEN
+from rillflow.operators.control import level_alerts, near_commands, timed_gate, CLOSE, OPEN
 from rillflow.operators.rising import rising_alerts_step
 from rillflow.operators.rows import threshold_routes
 from rillflow.operators.running import running_count, running_max
@@ -576,16 +576,15 @@ def _gated_stream(spark: SparkSession, data_dir: str, job: str, emit, finish,
     out_cols = ["seq", "sensor_id", "ts_ms", "temperature", "arrival_ts"]
 
     def process(rows: DataFrame, batch_id: int | None, final: bool) -> None:
-        rows = rows.where(F.col("sensor_id").isNotNull()).persist()
+        rows = rows.where(F.col("sensor_id").isNotNull())
         carried = store.state("gate", batch_id, GATE_EVENTS)
-        reads = rows.where(F.col("_input") == "readings").select(*out_cols)
         cmds = rows.where((F.col("_input") == "commands") & (F.col("duration_ms") > 0)).select(
             "seq", "sensor_id", "duration_ms", "arrival_ts")
+        reads = near_commands(rows.where(F.col("_input") == "readings").select(*out_cols), cmds, carried)
         passed = timed_gate(reads, cmds, initial=carried).select(*out_cols)
         now = rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
         emit(store, passed, batch_id, now, final)
         if final:
-            rows.unpersist()
             return
         events = carried.unionByName(
             cmds.select("sensor_id", F.unix_micros("arrival_ts").alias("t_us"), F.lit(OPEN).alias("rank"),
@@ -600,7 +599,6 @@ def _gated_stream(spark: SparkSession, data_dir: str, job: str, emit, finish,
                 .where(F.col("_r") == 1).drop("_r")
             events = past.unionByName(events.where(F.col("t_us") > now))
         store.save_state("gate", batch_id, events)
-        rows.unpersist()
 
     _two_inputs(spark, store, root, source, ("readings", "commands"), GATE_ROW, process)
     finish(store)
