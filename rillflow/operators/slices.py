@@ -16,27 +16,29 @@ from pyspark.sql import functions as F
 from rillflow.session import shared_dir
 
 
-def sorted_slices(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def sorted_slices(df: DataFrame, columns: Sequence[str], parts: int | None = None) -> DataFrame:
     """``df`` with a ``_slice`` number; slices follow each other in the order of ``columns``.
 
     Spark samples the borders, so slices stay even if values are not. The result is
-    stored, as another sample would cut elsewhere.
+    stored, as another sample would cut elsewhere. ``parts`` sets how many there are.
     """
     shared_dir(df.sparkSession)
-    return df.repartitionByRange(*columns).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    return df.repartitionByRange(*([parts] if parts else []), *columns).withColumn("_slice", F.spark_partition_id()).checkpoint()
 
 
 def with_nearby(df: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str,
-                before: int = 0, after: int = 0) -> DataFrame:
+                before: int = 0, after: int = 0, parts: int | None = None) -> DataFrame:
     """Add an array of ``value`` from ``before`` rows earlier to ``after`` rows later of the same key.
 
     The row's own value is among them; at either end of a key the array is
     shorter. ``value`` must never be null, and ``order`` must tell the rows of a
-    key apart. A null key is a key like any other.
+    key apart. A null key is a key like any other. With ``parts``, the table is sorted in
+    so many parts, so that a task's share can stay the same for any table.
     """
     by, order, reach = list(by), list(order), before + after
     group = Window.partitionBy("_slice", *by)
-    placed = (sorted_slices(df, [*by, *order])
+    slices = sorted_slices(df, [*by, *order], parts)
+    placed = ((slices.repartition(parts, "_slice", *by) if parts else slices)
               .withColumn("_at", F.row_number().over(group.orderBy(*order)))
               .withColumn("_left", F.count(F.lit(1)).over(group) - F.col("_at")))
     at_border = (F.col("_at") <= before) | (F.col("_left") < after)

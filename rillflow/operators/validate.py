@@ -17,9 +17,12 @@ READING_REASONS = ("null_key", "null_time", "bad_time", "null_value", "nan_value
 MOST_TIME_MS = 9_000_000_000_000_000
 
 
-def dedupe_arrivals(df: DataFrame) -> DataFrame:
-    """Keep one row per ``seq``: a re-delivered row is an exact copy of the first."""
-    return df.dropDuplicates(["seq"])
+def dedupe_arrivals(df: DataFrame, parts: int | None = None) -> DataFrame:
+    """Keep one row per ``seq``: a re-delivered row is an exact copy of the first.
+
+    With ``parts``, rows are dealt over so many partitions first, and sorted only there.
+    """
+    return (df.repartition(parts, "seq") if parts else df).dropDuplicates(["seq"])
 
 
 def valid_temperature(temp: Column) -> Column:
@@ -44,14 +47,15 @@ def reading_outcome(df: DataFrame, for_timestamp: bool = False) -> Column:
             .when(F.isnan("temperature"), "nan_value"))
 
 
-def valid_readings(readings: DataFrame) -> DataFrame:
+def valid_readings(readings: DataFrame, parts: int | None = None) -> DataFrame:
     """Readings with a key, a time and a numeric temperature, once per seq.
 
     Any time counts, also one that fits no timestamp: jobs on these rows use the number.
+    ``parts`` is that of ``dedupe_arrivals``.
     """
     return dedupe_arrivals(readings.where(
         F.col("sensor_id").isNotNull() & F.col("ts_ms").isNotNull()
-        & valid_temperature(F.col("temperature"))))
+        & valid_temperature(F.col("temperature"))), parts)
 
 
 def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:

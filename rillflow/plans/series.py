@@ -10,7 +10,7 @@ from rillflow.operators.slices import sessions, with_nearby
 from rillflow.operators.validate import dedupe_arrivals, parse_events, reading_outcome
 from rillflow.plans.output import output_dir, write_table
 from rillflow.plans.sql_parts import PARSED_EVENTS, VALID_READINGS
-from rillflow.sources import read_feed
+from rillflow.sources import parts_for, read_feed
 
 READING_COLUMNS = ["seq", "sensor_id", "ts_ms", "temperature"]
 NEIGHBOURS = 3
@@ -20,15 +20,17 @@ HOLD_MS = 5 * MINUTE_MS
 SESSION_GAP_MS = 60_000
 
 
-def with_faults(readings: DataFrame, neighbours: int = NEIGHBOURS, most_off: float = MOST_DEGREES_OFF) -> DataFrame:
+def with_faults(readings: DataFrame, neighbours: int = NEIGHBOURS, most_off: float = MOST_DEGREES_OFF,
+                parts: int | None = None) -> DataFrame:
     """Readings with a ``reason``: ``clock_reset`` for time 0, ``spike`` for a wild value, null for sound ones.
 
     A value is wild if it is infinite or further than ``most_off`` from the median of itself and up
     to ``neighbours`` readings of the sensor on either side; of an even number, the lower middle one counts.
+    ``parts`` is that of ``with_nearby``.
     """
     reset = F.col("ts_ms") == 0
     near = with_nearby(readings.where(~reset), ["sensor_id"], ["ts_ms", "seq"], F.col("temperature"), "_near",
-                       neighbours, neighbours)
+                       neighbours, neighbours, parts)
     centre = F.element_at(F.array_sort("_near"), F.expr("cast((size(_near) + 1) div 2 as int)"))
     wild = (F.abs("temperature") == float("inf")) | (F.abs(F.col("temperature") - centre) > most_off)
     return (near.withColumn("reason", F.when(wild, "spike")).drop("_near")
@@ -36,8 +38,10 @@ def with_faults(readings: DataFrame, neighbours: int = NEIGHBOURS, most_off: flo
 
 
 def judged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = dedupe_arrivals(read_feed(spark, data_dir, "readings"))
-    return with_faults(raw.where(reading_outcome(raw, for_timestamp=True).isNull()).select(*READING_COLUMNS))
+    feed = read_feed(spark, data_dir, "readings").select(*READING_COLUMNS)
+    parts = parts_for(feed)
+    raw = dedupe_arrivals(feed, parts)
+    return with_faults(raw.where(reading_outcome(raw, for_timestamp=True).isNull()), parts=parts)
 
 
 def spike_free_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +55,15 @@ def spike_free_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.where(F.col("status") == "clean").select(*READING_COLUMNS)
 
 
-def minute_series(readings: DataFrame, hold_ms: int = HOLD_MS) -> DataFrame:
+def minute_series(readings: DataFrame, hold_ms: int = HOLD_MS, parts: int | None = None) -> DataFrame:
     """One row per sensor and minute in which a temperature holds, which it does until the next reading.
 
     After ``hold_ms`` without another reading it holds no longer. Of readings at the same
-    time, the one that arrived last gives the temperature.
+    time, the one that arrived last gives the temperature. ``parts`` is that of ``with_nearby``.
     """
     moments = readings.groupBy("sensor_id", "ts_ms").agg(
         F.max_by("temperature", "seq").alias("temperature"), F.count(F.lit(1)).alias("readings"))
-    held = with_nearby(moments, ["sensor_id"], ["ts_ms"], F.col("ts_ms"), "_next", after=1)
+    held = with_nearby(moments, ["sensor_id"], ["ts_ms"], F.col("ts_ms"), "_next", after=1, parts=parts)
     until = F.least(F.get("_next", F.lit(1)), F.col("ts_ms") + hold_ms)
     own = window_start_ms(F.col("ts_ms"), MINUTE_MS)
     minutes = F.sequence(own, window_start_ms(F.col("until") - 1, MINUTE_MS), F.lit(MINUTE_MS).cast("long"))
@@ -74,7 +78,8 @@ def minute_series(readings: DataFrame, hold_ms: int = HOLD_MS) -> DataFrame:
 
 def sensor_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular temperature series per sensor and minute from readings without faults."""
-    return minute_series(judged_readings(spark, data_dir).where(F.col("reason").isNull()))
+    return minute_series(judged_readings(spark, data_dir).where(F.col("reason").isNull()),
+                         parts=parts_for(read_feed(spark, data_dir, "readings")))
 
 
 def sessions_with_readings(events: DataFrame, readings: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

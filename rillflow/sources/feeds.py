@@ -32,6 +32,20 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(data_dir, name))
 
 
+# rows of a feed that one task may have to sort: about 200 MB
+ROWS_PER_TASK = 1 << 19
+
+
+def parts_for(feed: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int | None:
+    """Into how many parts to deal a stored feed so that a task's memory does not grow with it.
+
+    None if it fits one task: Spark's own number of partitions does then. Only
+    the row counts in the files are read.
+    """
+    needed = -(-feed.count() // rows_per_task)
+    return max(needed, feed.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def stream_feed(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder (or file) of a feed's parquet files as an unbounded stream."""

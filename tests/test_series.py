@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillflow.operators import slices
+from rillflow.operators.validate import dedupe_arrivals
 from rillflow.plans import series, words
+from rillflow.sources import parts_for
 
 READING = "seq long, sensor_id string, ts_ms long, temperature double"
 
@@ -82,3 +84,21 @@ def test_growing_words_are_ranked(spark):
                                AS t(at, word, count)""")
     got = [(r.window_start.minute, r.rank, r.word, r.growth) for r in words.fastest_growing(counts, 600_000, 10).collect()]
     assert sorted(got) == [(0, 1, "c", 9), (0, 2, "a", 5), (10, 1, "a", 2), (10, 2, "b", 2), (30, 1, "a", 1)]
+
+
+def test_nearby_rows_in_a_set_number_of_parts(spark):
+    rows = [(n, "hot" if n % 9 else None, n % 50) for n in range(400)]
+    df = spark.createDataFrame(rows, "id long, key string, at long")
+    found = [sorted((r.id, r.near) for r in slices.with_nearby(df, ["key"], ["at", "id"], F.col("id"), "near", 1, 2, parts).collect())
+             for parts in (None, 7)]
+    assert found[0] == found[1]
+    assert slices.sorted_slices(df, ["at"], 7).select("_slice").distinct().count() == 7
+
+
+def test_tasks_get_more_parts_not_more_rows(spark, scratch_dir):
+    spark.range(1000).withColumn("seq", F.col("id") % 990).write.parquet(f"{scratch_dir}/feed")
+    feed = spark.read.parquet(f"{scratch_dir}/feed")
+    assert parts_for(feed) is None
+    assert parts_for(feed, 50) == 20
+    once = dedupe_arrivals(feed, parts_for(feed, 50))
+    assert once.rdd.getNumPartitions() == 20 and once.count() == 990
