@@ -13,7 +13,7 @@ from rillflow.operators.scan import Running, prefix_scan
 from rillflow.operators.validate import valid_readings, valid_temperature, valid_text_readings
 from rillflow.plans.output import output_dir, write_table
 from rillflow.plans.sql_parts import VALID_READINGS, VALID_TEXT_READINGS
-from rillflow.sources import read_feed
+from rillflow.sources import parts_for, read_feed
 
 HOT_SENSOR = "sensor_1"
 EVENT_WINDOW_MS = 5000
@@ -76,7 +76,8 @@ def threshold_side_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass, written partitioned by route: each route is its own folder.
     """
-    routed = threshold_routes(readings(spark, data_dir)).select(
+    feed = read_feed(spark, data_dir, "readings").select("seq", "sensor_id", "ts_ms", "temperature")
+    routed = threshold_routes(valid_readings(feed, parts_for(feed))).select(
         "seq", "route", "sensor_id", "ts_ms", "temperature")
     out = output_dir(spark, "threshold_side_outputs", data_dir)
     return write_table(routed, f"{out}/routes", ["route"]).select(
