@@ -17,12 +17,16 @@ a second of the rise that set it). The few readings until then are walked
 afterwards, from the state in which the slice before ended.
 
 The *literal* form keeps timers after a fall, counts a previous 0.0 as no
-reading, and lets any firing clear the recorded deadline. Its state survives
-falls, so it is known again only a second or more after the last rise.
+reading, and lets any firing clear the recorded deadline. Timers of the slice
+before may thus decide which rises set new ones. A walk that starts within a sensor
+keeps apart the timers that are set in any case and those that may be; the state is
+known once none of the latter is left, also if the sensor rises many times a second.
 """
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +36,14 @@ from rillflow.session import shared_dir
 SECOND_US = 1_000_000
 
 
+def _take_due(timers: list[int], t: int) -> list[int]:
+    """Remove the deadlines up to ``t`` from the heap ``timers`` and return them."""
+    due = []
+    while timers and timers[0] <= t:
+        due.append(heappop(timers))
+    return due
+
+
 class _Sensor:
     """Walk state of one sensor: the pending deadline(s) and the last temperature."""
 
@@ -39,21 +51,20 @@ class _Sensor:
         self.literal = literal
         self.last = last
         self.pending = pending       # literal form: the deadline recorded as pending
-        self.timers = list(timers)   # literal form: every timer still to fire
+        self.timers = list(timers)   # literal form: every timer still to fire, a heap
 
     def reading(self, t: int, x: float) -> list[int]:
         """Take the next reading and return the deadlines that fire before it."""
         prev, self.last = self.last, x
         if self.literal:
-            due = [d for d in self.timers if d <= t]
+            due = _take_due(self.timers, t)
             if due:
-                self.timers = [d for d in self.timers if d > t]
                 self.pending = None
             if not prev or x < prev:
                 self.pending = None
             elif x > prev and self.pending is None:
                 self.pending = t + SECOND_US
-                self.timers.append(self.pending)
+                heappush(self.timers, self.pending)
             return due
         due = []
         if self.pending is not None and self.pending <= t:
@@ -72,6 +83,38 @@ class _Sensor:
         return [self.pending] if self.pending is not None and (end_t is None or self.pending <= end_t) else []
 
 
+class _Entered:
+    """What is known of a sensor in the literal form if its readings before the first one here are not."""
+
+    def __init__(self, t: int, x: float):
+        self.last = x
+        self.sure: list[int] = []      # timers that are set whatever came before
+        self.maybe: list[int] = []     # timers that are set or not, depending on it
+        self.earlier = t + SECOND_US   # timers from before fire by then
+        self.pending: bool | None = None   # whether a deadline is recorded; None: not known
+        self.recorded = self.earlier   # the latest deadline that may be recorded
+
+    def reading(self, t: int, x: float) -> _Sensor | None:
+        """Take the next reading; return the state after it once that is known."""
+        prev, self.last = self.last, x
+        sure, maybe = _take_due(self.sure, t), _take_due(self.maybe, t)
+        if sure or t >= self.recorded:
+            self.pending = False
+        elif self.pending and (maybe or self.earlier is not None):
+            self.pending = None
+        if self.earlier is not None and t >= self.earlier:
+            self.earlier = None
+        if not prev or x < prev:
+            self.pending = False
+        elif x > prev and not self.pending:
+            self.recorded = t + SECOND_US
+            heappush(self.maybe if self.pending is None else self.sure, self.recorded)
+            self.pending = True
+        if self.maybe or self.earlier is not None or self.pending is None:
+            return None
+        return _Sensor(True, x, self.recorded if self.pending else None, self.sure)
+
+
 # What a walk gives. ``alert``: t_us is its time. ``state``: where a sensor stands after its last reading.
 # Of a slice's border: ``open`` readings before its state is known, the reading ``shut`` that
 # makes it known, and the state its last sensor ``left``, which may share the seq of the one before.
@@ -103,7 +146,7 @@ def _ended(sensor: str, state: _Sensor, carry: bool) -> list[tuple]:
 def _slice_walker(literal: bool, carry: bool):
     """Walk one slice, sorted by sensor and arrival; copies of a reading count once."""
     def walk(batches):
-        sensor = last_seq = state = last = rise_t = None
+        sensor = last_seq = state = last = rise_t = entered = None
         for pdf in batches:
             out = []
             carried = pdf["carried"].tolist() if carry else [False] * len(pdf)
@@ -125,7 +168,13 @@ def _slice_walker(literal: bool, carry: bool):
                     fired = state.reading(t, x)
                     if fired:
                         out += _alerts(name, fired)
-                elif last is not None and (t - rise_t >= SECOND_US or (x < last and not literal)):
+                elif literal:
+                    if entered is None:
+                        entered = _Entered(t, x)
+                    else:
+                        state = entered.reading(t, x)
+                    out.append(("shut" if state else "open", name, seq, t, x, None, None))
+                elif last is not None and (t - rise_t >= SECOND_US or x < last):
                     out.append(("shut", name, seq, t, x, None, None))
                     state = _Sensor(literal, last)
                     state.reading(t, x)

@@ -160,6 +160,26 @@ def test_rising_alerts_across_slices_without_storing_the_readings(spark, many_sl
     assert sum(stored) < 2 * len(table)
 
 
+def test_literal_alerts_of_a_busy_sensor_are_walked_within_slices(spark, many_slices, monkeypatch):
+    """A sensor that rises many times a second, without a pause, leaves only the start of each slice for later."""
+    rng, start, left = random.Random(9), pd.Timestamp("2024-01-01"), []
+    # made up for the test
+    table = pd.DataFrame([(n, "a", rng.randrange(-30, 300) / 10, start + pd.Timedelta(milliseconds=20 * n)) for n in range(12000)],
+                         columns=["seq", "sensor_id", "temperature", "arrival_ts"])
+    rows = spark.createDataFrame(table)
+    checkpoint = type(rows).checkpoint
+
+    def counted(df, *args):
+        kept = checkpoint(df, *args)
+        left.append(kept.where("kind = 'open'").count())
+        return kept
+
+    monkeypatch.setattr(type(rows), "checkpoint", counted)
+    got = rising_alerts(rows, literal=True).selectExpr("sensor_id", "unix_micros(alert_ts) AS alert_us")
+    assert_same_rows(got.toPandas(), simulate_rising(table, literal=True))
+    assert 0 < sum(left) < len(table) / 2
+
+
 def test_rising_alerts_in_batches_across_slices(spark, many_slices):
     table = made_up_readings(900, 8)
     state = spark.createDataFrame([], "sensor_id string, last_temp double, pending_us bigint")
