@@ -207,6 +207,37 @@ def test_two_edits_are_found_where_words_take_over_from_segments(spark):
     assert len(set(classes.values())) == len(lines) // 4
 
 
+def test_words_of_latin_lines_are_cut_like_all_others(spark):
+    random.seed(16)
+    lines = [" ".join(["".join(random.choices("ab1é½ß .,-–’\t", k=random.randrange(1, 50)))]) for _ in range(300)]
+    lines += ["漢字 and kana", "е́ а", "a\u0301 b"]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select(
+        line_dedup.words_of(F.col("line")).alias("words"), F.split("line", line_dedup.WORD_CUTS).alias("cut")).collect()
+    assert all(r.words == r.cut for r in rows)
+
+
+def test_only_the_first_of_equal_lines_has_keys(spark):
+    line = "a line of many words that comes again and again in this table"
+    lines = spark.createDataFrame([(n, n, 0, line, 7) for n in range(5)] + [(9, 9, 0, f"{line}.", 8)],
+                                  "doc_id long, row long, line_no int, line string, id long")
+    first = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("best"), F.count("*").alias("places"))
+    left = line_dedup.without_repeats(lines, first)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 9]
+    keys = line_dedup.line_keys(left, 2, 20).groupBy("key").agg(F.countDistinct("id").alias("lines"))
+    assert keys.where("lines = 2").count() > 0
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_repeated_lines_are_whole_with_and_without_their_repeats(spark, monkeypatch, most):
+    monkeypatch.setattr(line_dedup, "MOST_REPEATED", most)
+    line, other = "a line that comes again and again", "a line that comes again and agaim"
+    docs = [(None, line), (None, line), (2, f"{line}\n{line}"), (2, f"{line}\n{line}"), (1, other), (3, None)]
+    rows = line_dedup.near_equal_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(rows) == 8 and len({r.class_id for r in rows}) == 2
+    assert sorted(r.links for r in rows) == [0] + [1] * 7
+    assert [(r.doc_id, r.line_no) for r in rows if r.kept and r.links] == [(1, 0)]
+
+
 @pytest.mark.parametrize(("per_range", "samples"), [(250_000, 64), (50, 1)])
 def test_shards_hold_nearly_equal_bytes(spark, per_range, samples):
     random.seed(17)
